@@ -133,7 +133,8 @@ def create_order_approval_steps(spark: SparkSession, source) -> DataFrame:
 CREATE_REQUEST_APPROVAL_STEPS_SQL = f"""
 SELECT 'PURCHASE_REQUEST' AS target_table, r.request_id AS target_record_id, CAST(x.rule_id AS BIGINT) AS approval_rule_id,
   CAST(x.step_no AS INTEGER) AS step_no, CAST(x.grp AS BIGINT) AS assigned_group_id, 'PENDING' AS approval_status,
-  r.created_at
+  r.created_at, (SELECT coalesce(max(approval_id), 0) FROM approval_steps)
+    + row_number() OVER (ORDER BY r.request_id, x.step_no) AS approval_id
 FROM {S.DISTINCT_REQUESTS} r, (VALUES (1, 1, 2), (2, 2, 1)) x(rule_id, step_no, grp)
 WHERE NOT EXISTS (SELECT 1 FROM approval_steps s WHERE s.target_table = 'PURCHASE_REQUEST'
                   AND s.target_record_id = r.request_id)
@@ -141,7 +142,8 @@ WHERE NOT EXISTS (SELECT 1 FROM approval_steps s WHERE s.target_table = 'PURCHAS
 
 CREATE_ORDER_APPROVAL_STEPS_SQL = f"""
 SELECT 'PURCHASE_ORDER' AS target_table, o.order_id AS target_record_id, CAST(3 AS BIGINT) AS approval_rule_id,
-  CAST(1 AS INTEGER) AS step_no, CAST(1 AS BIGINT) AS assigned_group_id, 'PENDING' AS approval_status, o.created_at
+  CAST(1 AS INTEGER) AS step_no, CAST(1 AS BIGINT) AS assigned_group_id, 'PENDING' AS approval_status, o.created_at,
+  (SELECT coalesce(max(approval_id), 0) FROM approval_steps) + row_number() OVER (ORDER BY o.order_id) AS approval_id
 FROM {S.CURRENT_ORDERS} o
 WHERE NOT EXISTS (SELECT 1 FROM approval_steps s WHERE s.target_table = 'PURCHASE_ORDER'
                   AND s.target_record_id = o.order_id)
