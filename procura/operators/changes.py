@@ -459,3 +459,43 @@ FROM {S.NET_DELTAS} d LEFT JOIN {S.OPENING_BALANCES} b
   ON b.warehouse_id = d.warehouse_id AND b.material_id = d.material_id
 WHERE d.qty_delta <> 0
 """
+
+
+def reorder_alerts_after_moves(t: Extracts) -> DataFrame:
+    """Alerts over the balance table refreshed by all valid moves."""
+    b = balances_after_moves(t)
+    m = t.raw("materials").select("material_id", "material_code", "reorder_level")
+    w = t.raw("warehouses").select("warehouse_id", "warehouse_code")
+    avail = money(F.col("on_hand") - F.col("reserved"))
+    return (b.join(m, "material_id").join(F.broadcast(w), "warehouse_id")
+            .withColumn("available", avail).filter(F.col("available") <= F.col("reorder_level"))
+            .select("warehouse_code", "material_id", "material_code", "on_hand", "reserved", "available",
+                    "reorder_level"))
+
+
+def reorder_after_moves(spark: SparkSession, source) -> DataFrame:
+    """Daily job: apply all valid moves to the opening balances, then list pairs at or below reorder level."""
+    return reorder_alerts_after_moves(extracts(spark, source))
+
+
+def run_daily_reorder(spark: SparkSession, source, out_dir: str) -> dict[str, str]:
+    """Write the refreshed balance snapshot and the alert list under ``out_dir``."""
+    from procura.sources.sinks import publish_snapshot
+    t = extracts(spark, source)
+    return {"inventory_balances": publish_snapshot(balances_after_moves(t), out_dir.rstrip("/") + "/inventory_balances"),
+            "reorder_alerts": publish_snapshot(reorder_alerts_after_moves(t), out_dir.rstrip("/") + "/reorder_alerts")}
+
+
+REORDER_AFTER_MOVES_SQL = f"""
+WITH o AS ({APPLY_INVENTORY_DELTA_SQL}),
+nb AS (
+  SELECT coalesce(b.warehouse_id, o.warehouse_id) AS warehouse_id, coalesce(b.material_id, o.material_id) AS material_id,
+    CASE WHEN o.outcome IN ('INSERTED', 'UPDATED') THEN o.on_hand ELSE b.on_hand END AS on_hand,
+    CASE WHEN o.outcome IN ('INSERTED', 'UPDATED') THEN o.reserved ELSE b.reserved END AS reserved
+  FROM {S.OPENING_BALANCES} b FULL OUTER JOIN (SELECT * FROM o WHERE outcome IN ('INSERTED', 'UPDATED')) o
+    ON o.warehouse_id = b.warehouse_id AND o.material_id = b.material_id)
+SELECT w.warehouse_code, nb.material_id, m.material_code, nb.on_hand, nb.reserved,
+  CAST(nb.on_hand - nb.reserved AS DECIMAL(18,2)) AS available, m.reorder_level
+FROM nb JOIN materials m ON m.material_id = nb.material_id JOIN warehouses w ON w.warehouse_id = nb.warehouse_id
+WHERE nb.on_hand - nb.reserved <= m.reorder_level
+"""
