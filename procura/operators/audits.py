@@ -138,7 +138,7 @@ def audit_filtered_unique(spark: SparkSession, source) -> DataFrame:
     return _union([
         shared(t.raw("purchase_requests"), "request_id", "request_no", "REQUEST"),
         shared(t.raw("purchase_offers"), "offer_id", "offer_no", "OFFER"),
-        shared(D.current_orders(t), "order_id", "order_no", "ORDER"),
+        shared(D.current_orders(t, ["order_no"]), "order_id", "order_no", "ORDER"),
         shared(t.raw("goods_receipts"), "receipt_id", "receipt_no", "RECEIPT"),
         shared(t.raw("quality_inspections"), "inspection_id", "inspection_no", "INSPECTION"),
         shared(D.claims(t), "claim_id", "claim_no", "CLAIM"),

@@ -40,7 +40,7 @@ def unnumbered_documents(t: Extracts) -> DataFrame:
                 .filter(F.col("doc_no").isNull())
                 .select(F.lit(doc_type).alias("doc_type"), F.col(id_col).alias("doc_id")))
 
-    orders = D.current_orders(t).filter(F.col("order_no").isNull()).select(
+    orders = D.current_orders(t, ["order_no"]).filter(F.col("order_no").isNull()).select(
         F.lit("ORDER").alias("doc_type"), F.col("order_id").alias("doc_id"))
     claim_rows = (t.raw("quality_inspections").select(F.explode("lines").alias("l"))
                   .select(F.explode("l.claims").alias("c")).select("c.claim_id", "c.claim_no"))
@@ -126,7 +126,7 @@ def create_request_approval_steps(spark: SparkSession, source) -> DataFrame:
 def create_order_approval_steps(spark: SparkSession, source) -> DataFrame:
     """A pending approval step for every current purchase order that has none yet."""
     t = extracts(spark, source)
-    docs = D.current_orders(t).select(F.col("order_id").alias("target_record_id"), "created_at")
+    docs = D.current_orders(t, ["created_at"]).select(F.col("order_id").alias("target_record_id"), "created_at")
     return new_approval_steps(t, "PURCHASE_ORDER", docs)
 
 
@@ -165,7 +165,7 @@ def document_statuses(t: Extracts) -> DataFrame:
         req = D.requests(t).select(F.lit("PURCHASE_REQUEST").alias("target_table"),
                                    F.col("request_id").alias("target_record_id"),
                                    F.col("request_status").alias("old_status"))
-        ordr = D.current_orders(t).select(F.lit("PURCHASE_ORDER").alias("target_table"),
+        ordr = D.current_orders(t, ["order_status"]).select(F.lit("PURCHASE_ORDER").alias("target_table"),
                                           F.col("order_id").alias("target_record_id"),
                                           F.col("order_status").alias("old_status"))
         return req.unionByName(ordr)
@@ -367,7 +367,7 @@ LEFT JOIN rec ON rec.receipt_id = i.receipt_id LEFT JOIN st ON st.receipt_id = i
 def order_rollups(t: Extracts) -> DataFrame:
     """Header status of received orders recomputed from their current lines."""
     received = t.raw("goods_receipts").select("order_id").distinct()
-    o = D.current_orders(t).join(received, "order_id", "left_semi")
+    o = D.current_orders(t, ["order_status", "lines"]).join(received, "order_id", "left_semi")
     short = F.exists("lines", lambda l: ~l["item_status"].eqNullSafe(F.lit("CANCELLED"))
                      & (l["received_qty"] < l["ordered_qty"]))
     return o.select("order_id", F.col("order_status").alias("stored_status"),

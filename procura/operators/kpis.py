@@ -32,7 +32,7 @@ def active_suppliers_count(t: Extracts) -> DataFrame:
 
 
 def open_orders_count(t: Extracts) -> DataFrame:
-    return _count(D.current_orders(t).filter(F.col("order_status").isin("APPROVED", "PARTIAL")))
+    return _count(D.current_orders(t, ["order_status"]).filter(F.col("order_status").isin("APPROVED", "PARTIAL")))
 
 
 def low_stock_count(t: Extracts) -> DataFrame:

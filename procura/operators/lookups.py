@@ -135,7 +135,9 @@ WAREHOUSE_REORDER_ALERTS_SQL = f"SELECT * FROM {REORDER_ALERTS_SQL}"
 def request_offer_ranking(spark: SparkSession, source) -> DataFrame:
     """Live (submitted or accepted) offer lines ranked per request item."""
     t = extracts(spark, source)
-    ol = D.offer_lines(t).filter(F.col("offer_status").isin("SUBMITTED", "ACCEPTED"))
+    live = D.distinct_where(t, "purchase_offers", F.col("offer_status").isin("SUBMITTED", "ACCEPTED"))
+    ol = (live.select("offer_id", "offer_no", "supplier_id", "offer_date", "valid_until", F.explode("lines").alias("l"))
+          .select("offer_id", "offer_no", "supplier_id", "offer_date", "valid_until", "l.*"))
     p = t.raw("partners").select(F.col("partner_id").alias("supplier_id"), F.col("legal_name").alias("supplier_name"))
     w = Window.partitionBy("request_item_id").orderBy(*offer_order())
     return (ol.join(p, "supplier_id")

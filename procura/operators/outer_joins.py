@@ -82,7 +82,7 @@ def request_vs_order_lines(spark: SparkSession, source) -> DataFrame:
     t = extracts(spark, source)
     rl = D.request_lines(t).select("request_item_id", F.col("material_id").alias("req_material_id"),
                                    "requested_qty")
-    ol = (D.current_orders(t).select("order_id", "order_no", F.explode_outer("lines").alias("l"))
+    ol = (D.current_orders(t, ["order_no", "lines"]).select("order_id", "order_no", F.explode_outer("lines").alias("l"))
           .select("order_id", "order_no", F.col("l.order_item_id").alias("order_item_id"),
                   F.col("l.request_item_id").alias("request_item_id"),
                   F.col("l.material_id").alias("ord_material_id"), F.col("l.ordered_qty").alias("ordered_qty")))

@@ -86,7 +86,7 @@ def document_listings(spark: SparkSession, source) -> DataFrame:
         return (df.groupBy(id_col).agg(F.max(no_col).alias("doc_no"), F.max(status_col).alias("status"))
                 .select(F.lit(doc_type).alias("doc_type"), F.col(id_col).alias("doc_id"), "doc_no", "status"))
 
-    orders = D.current_orders(t).select(F.lit("ORDER").alias("doc_type"), F.col("order_id").alias("doc_id"),
+    orders = D.current_orders(t, ["order_no", "order_status"]).select(F.lit("ORDER").alias("doc_type"), F.col("order_id").alias("doc_id"),
                                         F.col("order_no").alias("doc_no"), F.col("order_status").alias("status"))
     return (per_id(t.raw("purchase_requests"), "request_id", "request_no", "request_status", "REQUEST")
             .unionByName(per_id(t.raw("purchase_offers"), "offer_id", "offer_no", "offer_status", "OFFER"))

@@ -101,7 +101,8 @@ def open_purchase_requests(spark: SparkSession, source) -> DataFrame:
     list, so the only shuffles are the deduplication and the requester join.
     """
     t = extracts(spark, source)
-    r = D.requests(t).filter(F.col("request_status").isin("DRAFT", "SUBMITTED", "APPROVED", "ORDERED"))
+    r = D.distinct_where(t, "purchase_requests",
+                         F.col("request_status").isin("DRAFT", "SUBMITTED", "APPROVED", "ORDERED"))
     w = t.raw("warehouses").select("warehouse_id", "warehouse_code")
     e = D.employees(t).select(F.col("partner_id").alias("requested_by"), "employee_no",
                               F.col("full_name").alias("requested_by_name"))
@@ -222,7 +223,7 @@ def approval_documents(t: Extracts) -> DataFrame:
                                     F.col("request_status").alias("current_status"),
                                     F.col("requested_by").alias("party_id"))
                .join(e, "party_id", "left"))
-        ordr = (D.current_orders(t).select(F.lit("PURCHASE_ORDER").alias("target_table"),
+        ordr = (D.current_orders(t, ["order_no", "order_date", "order_status", "supplier_id"]).select(F.lit("PURCHASE_ORDER").alias("target_table"),
                                            F.col("order_id").alias("target_record_id"),
                                            F.col("order_no").alias("document_no"),
                                            F.col("order_date").alias("document_date"),
@@ -306,7 +307,7 @@ def inspection_summary(spark: SparkSession, source) -> DataFrame:
     t = extracts(spark, source)
     il = D.inspection_lines(t)
     r = D.receipts(t).select("receipt_id", "receipt_no", F.col("order_id").alias("receipt_order_id"))
-    o = D.current_orders(t).select(F.col("order_id").alias("receipt_order_id"), "order_no")
+    o = D.current_orders(t, ["order_no"]).select(F.col("order_id").alias("receipt_order_id"), "order_no")
     m = t.raw("materials").select("material_id", "material_code", "material_name")
     e = D.employees(t).select(F.col("partner_id").alias("inspected_by"), F.col("full_name").alias("inspected_by_name"))
     return (il.join(r, "receipt_id").join(o, "receipt_order_id").join(m, "material_id").join(e, "inspected_by")
@@ -333,7 +334,7 @@ def open_claim_rows(t: Extracts) -> DataFrame:
                                      F.col("legal_name").alias("supplier_name"))
         m = t.raw("materials").select(F.col("material_id").alias("line_material_id"), "material_code",
                                       "material_name")
-        o = D.current_orders(t).select("order_id", "order_no")
+        o = D.current_orders(t, ["order_no"])
         return (c.join(p, "supplier_id").join(m, "line_material_id").join(o, "order_id", "left")
                 .select("claim_item_id", "claim_id", "claim_no", "claim_date", "claim_status", "supplier_name",
                         "order_no", "inspection_no", "material_code", "material_name", "claimed_qty", "unit_price",

@@ -28,6 +28,18 @@ def distinct(t: Extracts, name: str) -> DataFrame:
     return t.memo(f"distinct:{name}", lambda: t.raw(name).dropDuplicates(keys))
 
 
+def distinct_where(t: Extracts, name: str, condition) -> DataFrame:
+    """Rows meeting ``condition``, repeated deliveries counted once.
+
+    Copies are identical, so filtering before the deduplication gives the
+    same rows while the filter reaches the Parquet scan and less data
+    crosses the deduplicating shuffle.
+    """
+    df = t.raw(name).filter(condition)
+    keys = COPY_KEYS.get(name)
+    return df.dropDuplicates(keys) if keys else df
+
+
 def requests(t: Extracts) -> DataFrame:
     return distinct(t, "purchase_requests")
 
@@ -57,19 +69,26 @@ def offer_lines(t: Extracts) -> DataFrame:
     return t.memo("offer_lines", build)
 
 
-def current_orders(t: Extracts) -> DataFrame:
-    """The version with the greatest ``updated_at`` of every order.
+ORDER_COLUMNS = ["order_no", "supplier_id", "created_by", "approved_by", "order_date", "required_delivery_date",
+                 "order_status", "payment_status", "order_notes", "created_at", "updated_at", "lines"]
+
+
+def current_orders(t: Extracts, cols: list[str] | None = None) -> DataFrame:
+    """The version with the greatest ``updated_at`` of every order, with ``cols`` (default all).
 
     A ``max_by`` aggregate instead of a ranking window: it aggregates
     partially on the map side, so an order exported many times ships one
-    candidate version per task rather than every version.
+    candidate version per task rather than every version.  Only the columns
+    a query asks for enter the aggregated struct, so the scan reads only
+    those (column pruning does not look inside a struct).
     """
+    wanted = [c for c in (cols or ORDER_COLUMNS) if c != "order_id"]
+
     def build():
         o = t.raw("purchase_orders")
-        cols = [c for c in o.columns if c != "order_id"]
-        latest = o.groupBy("order_id").agg(F.max_by(F.struct(*cols), F.col("updated_at")).alias("v"))
-        return latest.select("order_id", "v.*")
-    return t.memo("current_orders", build)
+        latest = o.groupBy("order_id").agg(F.max_by(F.struct(*wanted), F.col("updated_at")).alias("v"))
+        return latest.select("order_id", *[F.col(f"v.{c}").alias(c) for c in wanted])
+    return t.memo("current_orders:" + ",".join(wanted), build)
 
 
 def order_versions(t: Extracts) -> DataFrame:
@@ -78,12 +97,12 @@ def order_versions(t: Extracts) -> DataFrame:
 
 def order_lines(t: Extracts) -> DataFrame:
     """Lines of the current version of every order."""
+    head = ["order_no", "supplier_id", "order_date", "order_status", "required_delivery_date"]
+
     def build():
-        o = current_orders(t)
-        return (o.select("order_id", "order_no", "supplier_id", "order_date", "order_status",
-                         "required_delivery_date", F.explode("lines").alias("l"))
-                .select("order_id", "order_no", "supplier_id", "order_date", "order_status",
-                        "required_delivery_date", "l.*"))
+        o = current_orders(t, head + ["lines"])
+        return (o.select("order_id", *head, F.explode("lines").alias("l"))
+                .select("order_id", *head, "l.*"))
     return t.memo("order_lines", build)
 
 
