@@ -44,15 +44,24 @@ def requests(t: Extracts) -> DataFrame:
     return distinct(t, "purchase_requests")
 
 
+def _distinct_lines(t: Extracts, name: str, head: list[str]) -> DataFrame:
+    """One row per line of a distinct document, with ``head`` header columns.
+
+    Copies of a document carry identical line lists, so a line is identified
+    by (document id, position in the list).  Deduplicating the exploded lines
+    on that pair, rather than whole documents, lets Catalyst keep only the
+    line fields a query reads and use a hash aggregate on flat rows.
+    """
+    key = COPY_KEYS[name][0]
+    df = t.raw(name)
+    exploded = df.select(*head, F.posexplode("lines").alias("line_pos", "l")).select(*head, "line_pos", "l.*")
+    return exploded.dropDuplicates([key, "line_pos"]).drop("line_pos")
+
+
 def request_lines(t: Extracts) -> DataFrame:
     """One row per line of a distinct request, with its header columns."""
-    def build():
-        r = requests(t)
-        return (r.select("request_id", "request_no", "requested_by", "warehouse_id", "request_date",
-                         "request_status", F.explode("lines").alias("l"))
-                .select("request_id", "request_no", "requested_by", "warehouse_id", "request_date",
-                        "request_status", "l.*"))
-    return t.memo("request_lines", build)
+    head = ["request_id", "request_no", "requested_by", "warehouse_id", "request_date", "request_status"]
+    return t.memo("request_lines", lambda: _distinct_lines(t, "purchase_requests", head))
 
 
 def offers(t: Extracts) -> DataFrame:
@@ -60,13 +69,8 @@ def offers(t: Extracts) -> DataFrame:
 
 
 def offer_lines(t: Extracts) -> DataFrame:
-    def build():
-        o = offers(t)
-        return (o.select("offer_id", "offer_no", "request_id", "supplier_id", "offer_date",
-                         "valid_until", "offer_status", F.explode("lines").alias("l"))
-                .select("offer_id", "offer_no", "request_id", "supplier_id", "offer_date",
-                        "valid_until", "offer_status", "l.*"))
-    return t.memo("offer_lines", build)
+    head = ["offer_id", "offer_no", "request_id", "supplier_id", "offer_date", "valid_until", "offer_status"]
+    return t.memo("offer_lines", lambda: _distinct_lines(t, "purchase_offers", head))
 
 
 ORDER_COLUMNS = ["order_no", "supplier_id", "created_by", "approved_by", "order_date", "required_delivery_date",
@@ -111,13 +115,8 @@ def receipts(t: Extracts) -> DataFrame:
 
 
 def receipt_lines(t: Extracts) -> DataFrame:
-    def build():
-        r = receipts(t)
-        return (r.select("receipt_id", "receipt_no", "order_id", "received_warehouse_id", "receipt_date",
-                         "receipt_status", F.explode("lines").alias("l"))
-                .select("receipt_id", "receipt_no", "order_id", "received_warehouse_id", "receipt_date",
-                        "receipt_status", "l.*"))
-    return t.memo("receipt_lines", build)
+    head = ["receipt_id", "receipt_no", "order_id", "received_warehouse_id", "receipt_date", "receipt_status"]
+    return t.memo("receipt_lines", lambda: _distinct_lines(t, "goods_receipts", head))
 
 
 def inspections(t: Extracts) -> DataFrame:
