@@ -101,3 +101,25 @@ def test_inventory_delta_outcomes(spark):
                    2: (Decimal("-2.00"), Decimal("5.00"), Decimal("4.00"), "51002"),
                    4: (Decimal("7.00"), Decimal("7.00"), Decimal("0.00"), "INSERTED"),
                    5: (Decimal("-1.00"), None, None, "51001")}
+
+
+def test_sql_registration_and_lookups(spark, sf_small):
+    from procura.functions.sql import register
+    from procura.operators import lookups
+    register(spark, sf_small)
+    pair = lookups.inventory_on_hand(spark, sf_small).filter("on_hand > 0").first()
+    got = spark.sql("SELECT fn_inventory_on_hand(:w, :m) AS v", args={"w": pair.warehouse_id,
+                                                                       "m": pair.material_id}).first().v
+    assert got == pair.on_hand
+    assert spark.sql("SELECT fn_inventory_on_hand(-1, -1) AS v").first().v == Decimal("0.00")
+    alert = spark.sql("SELECT * FROM warehouse_reorder_alerts").first()
+    if alert is not None:
+        rows = spark.sql("SELECT * FROM fn_warehouse_reorder_alerts(:w)", args={"w": alert.warehouse_id}).collect()
+        assert alert.material_id in {r.material_id for r in rows}
+
+
+def test_listing_order_and_limit(spark, sf_small):
+    from procura.operators.listings import listing
+    rows = listing(spark, sf_small, "current_inventory", limit=5).collect()
+    keys = [(r.warehouse_code, r.material_code) for r in rows]
+    assert keys == sorted(keys) and len(rows) <= 5
