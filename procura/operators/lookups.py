@@ -175,7 +175,7 @@ LEFT JOIN (SELECT budget_id, sum(amount) AS amt FROM {S.DISTINCT_BUDGET_TX} GROU
 def cheapest_supplier_per_material(t: Extracts) -> DataFrame:
     """Supplier with the lowest last quoted price per material, ties to the smallest supplier id."""
     def build():
-        best = (last_quoted_prices(t).groupBy("material_id")
+        best = (last_quoted_prices(t).filter(F.col("last_unit_price").isNotNull()).groupBy("material_id")
                 .agg(F.min(F.struct("last_unit_price", "supplier_id")).alias("best")))
         return best.select("material_id", F.col("best.supplier_id").alias("supplier_id"),
                            F.col("best.last_unit_price").alias("unit_price"))
@@ -198,7 +198,7 @@ SELECT a.warehouse_id, a.material_id, CAST(a.reorder_level - a.available AS DECI
   b.supplier_id, b.last_unit_price AS unit_price,
   CAST(round((a.reorder_level - a.available) * b.last_unit_price, 2) AS DECIMAL(18,2)) AS est_cost
 FROM {REORDER_ALERTS_SQL} a
-LEFT JOIN (SELECT material_id, supplier_id, last_unit_price FROM {LAST_QUOTED_SQL}
+LEFT JOIN (SELECT material_id, supplier_id, last_unit_price FROM {LAST_QUOTED_SQL} q WHERE last_unit_price IS NOT NULL
            QUALIFY row_number() OVER (PARTITION BY material_id ORDER BY last_unit_price, supplier_id) = 1) b
   ON b.material_id = a.material_id
 """

@@ -75,3 +75,20 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``, if any."""
     return spark.conf.get("spark.checkpoint.dir", None)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder for cutting lineage, from ``spark.checkpoint.dir``.
+
+    A local-mode session without one gets a fresh folder on this machine
+    (all its tasks run here); on a cluster the setting is required.
+    """
+    root = checkpoint_dir(spark)
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        import tempfile
+        root = tempfile.mkdtemp(prefix="procura-checkpoints-")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return root
