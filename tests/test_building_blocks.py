@@ -123,3 +123,25 @@ def test_listing_order_and_limit(spark, sf_small):
     rows = listing(spark, sf_small, "current_inventory", limit=5).collect()
     keys = [(r.warehouse_code, r.material_code) for r in rows]
     assert keys == sorted(keys) and len(rows) <= 5
+
+
+def test_hot_keys_split_into_rounds_match_the_ordered_walk(spark):
+    import random
+
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from procura.operators.fold import capacity_fold
+    rnd = random.Random(7)
+    rows = []
+    for key, cap in (("A", 50_000), ("B", 3_000), ("C", None), ("D", 10)):
+        for i in range(400 if key != "D" else 3):
+            static = "51006" if rnd.random() < 0.05 else None
+            rows.append((key, i, key + str(i), rnd.randint(0, 900), cap, static))
+    df = spark.createDataFrame(rows, "k string, o long, id string, amount_cents long, cap_cents long, "
+                                     "static_code string").withColumnRenamed("id", "command_id")
+    schema = StructType([StructField("command_id", StringType()), StructField("result", StringType()),
+                         StructField("used_after_cents", LongType())])
+    split = {tuple(r) for r in capacity_fold(df, ["k"], ["o"], "51008", schema, hot_key_commands=20).collect()}
+    walk = {tuple(r) for r in capacity_fold(df, ["k"], ["o"], "51008", schema, hot_key_commands=10 ** 9).collect()}
+    assert split == walk
+    assert {r for r in walk if r[1] == "51008"}
