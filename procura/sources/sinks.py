@@ -72,6 +72,11 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether every task of this session runs on this machine."""
+    return spark.conf.get("spark.master", "").startswith("local")
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``, if any."""
     return spark.conf.get("spark.checkpoint.dir", None)
@@ -85,7 +90,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """
     root = checkpoint_dir(spark)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         import tempfile
         root = tempfile.mkdtemp(prefix="procura-checkpoints-")
