@@ -59,8 +59,10 @@ def zero_money() -> Column:
 def rate_pct(numerator: "str | Column", denominator: "str | Column") -> Column:
     """numerator × 100 / denominator rounded half up to cents; 0 on a 0 or null base."""
     num, den = col(numerator), col(denominator)
+    # try_cast: a rate beyond the type's range becomes null instead of
+    # failing the whole job on one dirty row.
     return F.when(den.isNull() | (den == 0) | num.isNull(), F.lit(0).cast(RATE)).otherwise(
-        F.round(num.cast("decimal(38,10)") * 100 / den, 2).cast(RATE))
+        F.round(num.cast("decimal(38,10)") * 100 / den, 2).try_cast(RATE))
 
 
 def norm_code(c: "str | Column") -> Column:

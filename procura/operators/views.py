@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from procura.functions.columns import (
-    group_name, half_up, money, person_name, rate_pct, zero_money,
+    group_name, half_up, money, rate_pct, zero_money,
 )
 from procura.plans import documents as D
 from procura.plans import sql_fragments as S
