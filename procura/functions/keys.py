@@ -34,7 +34,7 @@ def assign_ids(df: DataFrame, order_cols: list[str], id_col: str, start: "int |
     if isinstance(start, int):
         base = F.lit(start).cast("long")
     else:
-        base = start.select(F.coalesce(F.col(start.columns[0]), F.lit(0)).cast("long")).scalar()
+        base = start.toDF("_max").select(F.coalesce(F.col("_max"), F.lit(0)).cast("long")).scalar()
     return (numbered.join(F.broadcast(offsets), "_pid")
             .withColumn(id_col, base + F.col("_off") + F.col("_pos") + 1)
             .drop("_pid", "_pos", "_off"))

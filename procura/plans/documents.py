@@ -115,7 +115,8 @@ def receipts(t: Extracts) -> DataFrame:
 
 
 def receipt_lines(t: Extracts) -> DataFrame:
-    head = ["receipt_id", "receipt_no", "order_id", "received_warehouse_id", "receipt_date", "receipt_status"]
+    head = ["receipt_id", "receipt_no", "order_id", "received_warehouse_id", "received_by", "receipt_date",
+            "receipt_status"]
     return t.memo("receipt_lines", lambda: _distinct_lines(t, "goods_receipts", head))
 
 

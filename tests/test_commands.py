@@ -81,3 +81,27 @@ def test_replay_covers_all_processors(spark, sf_small):
     assert sorted(seqs) == list(range(1, len(rows) + 1))
     assert {r.processor for r in rows} >= {"create_request", "approval_decision", "record_delivery",
                                            "record_inspection", "vendor_claim"}
+
+
+@pytest.mark.parametrize("build", ["create_requests", "approval_decisions", "approve_offers", "record_deliveries",
+                                   "record_inspections", "vendor_claims"])
+def test_change_sets_write(spark, sf_small, scratch_dir, build):
+    batch = getattr(C, build)(C.extracts(spark, sf_small))
+    written = C.write_batch(batch, scratch_dir)
+    assert {"results", "rejects"} <= set(written)
+    for name, path in written.items():
+        spark.read.parquet(path).count()
+
+
+def test_new_orders_get_fresh_ids(spark, sf_small):
+    t = C.extracts(spark, sf_small)
+    batch = C.approve_offers(t)
+    orders = batch.changes["purchase_orders"].collect()
+    accepted = batch.results.filter("result = 'ACCEPTED'").count()
+    assert len(orders) == accepted
+    old_max = t.raw("purchase_orders").agg({"order_id": "max"}).first()[0]
+    ids = sorted(r.order_id for r in orders)
+    assert ids == list(range(old_max + 1, old_max + 1 + len(ids)))
+    assert all(r.order_no == f"PO-{r.order_id:06d}" for r in orders)
+    items = batch.changes["purchase_order_items"].select("order_item_id").collect()
+    assert len({r.order_item_id for r in items}) == len(items)
