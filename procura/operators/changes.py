@@ -100,7 +100,7 @@ def _rules_for(target_table: str):
                               F.lit(group).cast("long").alias("assigned_group_id")) for rid, _, step, group in rules])
 
 
-def new_approval_steps(t: Extracts, target_table: str, docs: DataFrame) -> DataFrame:
+def new_approval_steps(t: Extracts, target_table: str, docs: DataFrame, start: DataFrame | None = None) -> DataFrame:
     """Pending steps for documents (target_record_id, created_at) that have none yet.
 
     The rules are a constant array exploded inside each document row, so the
@@ -113,7 +113,9 @@ def new_approval_steps(t: Extracts, target_table: str, docs: DataFrame) -> DataF
     fan = (missing.select("target_record_id", "created_at", F.explode(_rules_for(target_table)).alias("r"))
            .select(F.lit(target_table).alias("target_table"), "target_record_id", "r.approval_rule_id",
                    "r.step_no", "r.assigned_group_id", F.lit("PENDING").alias("approval_status"), "created_at"))
-    return assign_ids(fan, ["target_record_id", "step_no"], "approval_id", steps.agg(F.max("approval_id")))
+    if start is None:
+        start = steps.agg(F.max("approval_id"))
+    return assign_ids(fan, ["target_record_id", "step_no"], "approval_id", start)
 
 
 def create_request_approval_steps(spark: SparkSession, source) -> DataFrame:
@@ -499,3 +501,100 @@ SELECT w.warehouse_code, nb.material_id, m.material_code, nb.on_hand, nb.reserve
 FROM nb JOIN materials m ON m.material_id = nb.material_id JOIN warehouses w ON w.warehouse_id = nb.warehouse_id
 WHERE nb.on_hand - nb.reserved <= m.reorder_level
 """
+
+
+# ------------------------------------------------------------- writers
+
+AUDIT_KEY = ["table_name", "record_id", "action_name", "changed_at"]
+
+
+def append_audit(spark: SparkSession, rows: DataFrame, audit_dir: str) -> int:
+    """Append audit rows to the audit log under ``audit_dir``, each (table, record, action, time) once.
+
+    Rows already in the log are skipped, so re-running a job after a failure
+    does not write its audit rows twice.
+    """
+    from procura.sources.sinks import path_exists, write_table
+    rows = rows.select(*AUDIT_COLUMNS).dropDuplicates(AUDIT_KEY)
+    if path_exists(spark, audit_dir):
+        rows = rows.join(spark.read.parquet(audit_dir).select(*AUDIT_KEY), AUDIT_KEY, "left_anti")
+    rows = rows.checkpoint() if spark.sparkContext.getCheckpointDir() else rows.cache()
+    n = rows.count()
+    write_table(rows, audit_dir, "append")
+    return n
+
+
+def run_status_sync(spark: SparkSession, source, out_dir: str) -> dict[str, str]:
+    """Write request and order status snapshots from the approval steps and audit changed orders."""
+    from procura.sources.sinks import publish_snapshot
+    t = extracts(spark, source)
+    synced = synced_statuses(step_verdicts(t.raw("approval_steps")), document_statuses(t))
+    base = out_dir.rstrip("/")
+    requests = synced.filter(F.col("target_table") == "PURCHASE_REQUEST").select(
+        F.col("target_record_id").alias("request_id"), F.col("new_status").alias("request_status"))
+    orders = synced.filter(F.col("target_table") == "PURCHASE_ORDER").select(
+        F.col("target_record_id").alias("order_id"), F.col("new_status").alias("order_status"))
+    last = (t.raw("approval_steps").filter(F.col("decision_at").isNotNull())
+            .groupBy("target_table", "target_record_id")
+            .agg(F.max_by(F.struct("decision_by", "decision_at"), F.struct("decision_at", "approval_id")).alias("d")))
+    audit = (synced.filter(F.col("changed") & (F.col("target_table") == "PURCHASE_ORDER"))
+             .join(last, ["target_table", "target_record_id"], "left")
+             .select(F.lit("PurchaseOrders").alias("table_name"), F.col("target_record_id").alias("record_id"),
+                     F.lit("STATUS_CHANGE").alias("action_name"), F.col("old_status").alias("old_value"),
+                     F.col("new_status").alias("new_value"), F.col("d.decision_by").alias("changed_by"),
+                     F.col("d.decision_at").alias("changed_at")))
+    append_audit(spark, audit, base + "/audit_logs")
+    return {"purchase_request_status": publish_snapshot(requests, base + "/purchase_request_status"),
+            "purchase_order_status": publish_snapshot(orders, base + "/purchase_order_status"),
+            "audit_logs": base + "/audit_logs"}
+
+
+def run_soft_delete(spark: SparkSession, source, out_dir: str) -> dict[str, str]:
+    """Write the partner snapshot with deleted suppliers inactive and audit each deletion."""
+    from procura.sources.sinks import publish_snapshot
+    t = extracts(spark, source)
+    base = out_dir.rstrip("/")
+    append_audit(spark, soft_deletions(t.raw("partners")), base + "/audit_logs")
+    return {"partners": publish_snapshot(partners_after_soft_delete(t.raw("partners")), base + "/partners"),
+            "audit_logs": base + "/audit_logs"}
+
+
+def run_audit_trail(spark: SparkSession, source, out_dir: str) -> int:
+    """Append order status changes, ledger inserts and soft deletes to the audit log."""
+    return append_audit(spark, audit_log(extracts(spark, source)), out_dir.rstrip("/") + "/audit_logs")
+
+
+def run_inspection_rollup(spark: SparkSession, source, out_dir: str) -> dict[str, str]:
+    """Write inspection and receipt status snapshots recomputed from inspection lines."""
+    from procura.sources.sinks import publish_snapshot
+    st = inspection_statuses(extracts(spark, source))
+    base = out_dir.rstrip("/")
+    return {"quality_inspection_status": publish_snapshot(st.select("inspection_id", "inspection_status"),
+                                                          base + "/quality_inspection_status"),
+            "delivery_receipt_status": publish_snapshot(
+                st.filter(F.col("receipt_status").isNotNull()).select("receipt_id", "receipt_status").distinct(),
+                base + "/delivery_receipt_status")}
+
+
+def run_inventory_update(spark: SparkSession, source, out_dir: str) -> dict[str, str]:
+    """Write the new balance snapshot (untouched pairs unchanged) and the stock-rule rejects."""
+    from procura.sources.sinks import publish_snapshot
+    t = extracts(spark, source)
+    base = out_dir.rstrip("/")
+    return {"inventory_balances": publish_snapshot(balances_after_moves(t), base + "/inventory_balances"),
+            "rejects": publish_snapshot(inventory_rejects(t), base + "/inventory_rejects")}
+
+
+def run_approval_fanout(spark: SparkSession, source, out_dir: str) -> dict[str, str]:
+    """Append pending steps for requests and orders without steps to the step table under ``out_dir``."""
+    from procura.sources.sinks import write_table
+    t = extracts(spark, source)
+    req = D.requests(t).select(F.col("request_id").alias("target_record_id"), "created_at")
+    ordr = D.current_orders(t, ["created_at"]).select(F.col("order_id").alias("target_record_id"), "created_at")
+    steps = new_approval_steps(t, "PURCHASE_REQUEST", req)
+    steps = steps.checkpoint() if spark.sparkContext.getCheckpointDir() else steps.cache()
+    used = t.raw("approval_steps").select("approval_id").unionByName(steps.select("approval_id"))
+    order_steps = new_approval_steps(t, "PURCHASE_ORDER", ordr, start=used.agg(F.max("approval_id")))
+    path = out_dir.rstrip("/") + "/approval_steps"
+    write_table(steps.unionByName(order_steps), path, "append")
+    return {"approval_steps": path}

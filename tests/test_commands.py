@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from decimal import Decimal
 
 import pytest
@@ -105,3 +106,32 @@ def test_new_orders_get_fresh_ids(spark, sf_small):
     assert all(r.order_no == f"PO-{r.order_id:06d}" for r in orders)
     items = batch.changes["purchase_order_items"].select("order_item_id").collect()
     assert len({r.order_item_id for r in items}) == len(items)
+
+
+def test_change_writers(spark, sf_small, scratch_dir):
+    from procura.operators import changes
+    out = os.path.join(scratch_dir, "out")
+    changes.run_status_sync(spark, sf_small, out)
+    changes.run_soft_delete(spark, sf_small, out)
+    first = changes.run_audit_trail(spark, sf_small, out)
+    assert changes.run_audit_trail(spark, sf_small, out) == 0 and first > 0
+    changes.run_inspection_rollup(spark, sf_small, out)
+    written = changes.run_inventory_update(spark, sf_small, out)
+    assert spark.read.parquet(written["inventory_balances"]).count() > 0
+    steps = spark.read.parquet(changes.run_approval_fanout(spark, sf_small, out)["approval_steps"])
+    ids = [r.approval_id for r in steps.select("approval_id").collect()]
+    assert len(ids) == len(set(ids))
+
+
+def test_ledger_ingest_and_order_merge_are_idempotent(spark, sf_small, scratch_dir):
+    from procura.operators import loads
+    ledger, quarantine = os.path.join(scratch_dir, "ledger"), os.path.join(scratch_dir, "quarantine")
+    first = loads.ingest_into_ledger(spark, sf_small, ledger, quarantine)
+    again = loads.ingest_into_ledger(spark, sf_small, ledger, quarantine)
+    assert first["accepted"] > 0 and again == {"accepted": 0, "rejected": 0}
+    cur = os.path.join(scratch_dir, "current")
+    loads.merge_into_current_orders(spark, sf_small, cur)
+    snap = loads.merge_into_current_orders(spark, sf_small, cur)
+    merged = {r.order_id: r.updated_at for r in spark.read.parquet(snap).collect()}
+    expected = {r.order_id: r.updated_at for r in loads.merge_order_versions(spark, sf_small).collect()}
+    assert merged == expected
