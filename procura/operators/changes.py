@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from procura.functions.columns import DOC_PREFIX, document_no, money
+from procura.functions.columns import DOC_PREFIX, document_no, money, norm_code, stock_effect
 from procura.functions.keys import assign_ids
 from procura.plans import documents as D
 from procura.plans import sql_fragments as S
@@ -419,6 +419,28 @@ def inventory_delta_outcomes(t: Extracts) -> DataFrame:
     return t.memo("inventory_delta_outcomes", build)
 
 
+def ledger_delta(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Net stock change per (warehouse, material) between two snapshots of the move ledger.
+
+    Ledger rows that were inserted count with their sign, deleted rows with
+    the opposite sign, and an edited row counts as one deletion plus one
+    insertion: the union of the new image and the negated old image, summed
+    per pair (partial aggregation first) and kept where it is not zero.
+    Both frames carry warehouse_id, material_id, type_code and quantity;
+    invalid rows (unknown type, no material, quantity not positive) count
+    as nothing on either side.
+    """
+    def signed(df: DataFrame, sign: int) -> DataFrame:
+        t = norm_code("type_code")
+        eff = stock_effect(t)
+        ok = eff.isNotNull() & F.col("material_id").isNotNull() & (F.col("quantity") > 0)
+        return (df.filter(ok).select("warehouse_id", "material_id",
+                                     (F.col("quantity") * eff * F.lit(sign)).alias("signed_qty")))
+    both = signed(after, 1).unionByName(signed(before, -1))
+    return (both.groupBy("warehouse_id", "material_id").agg(money(F.sum("signed_qty")).alias("qty_delta"))
+            .filter(F.col("qty_delta") != 0))
+
+
 def apply_inventory_delta(spark: SparkSession, source) -> DataFrame:
     """All valid stock moves folded into the opening balances under the stock rules."""
     return inventory_delta_outcomes(extracts(spark, source))

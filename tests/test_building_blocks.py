@@ -145,3 +145,15 @@ def test_hot_keys_split_into_rounds_match_the_ordered_walk(spark):
     walk = {tuple(r) for r in capacity_fold(df, ["k"], ["o"], "51008", schema, hot_key_commands=10 ** 9).collect()}
     assert split == walk
     assert {r for r in walk if r[1] == "51008"}
+
+
+def test_ledger_delta_between_snapshots(spark):
+    cols = "warehouse_id long, material_id long, type_code string, quantity decimal(18,2)"
+    before = spark.createDataFrame([(1, 10, "TRANSFER_IN", Decimal("5")), (1, 10, "MANUAL_ISSUE", Decimal("2")),
+                                    (2, 20, "TRANSFER_IN", Decimal("4"))], cols)
+    # Made-up change: the issue was edited to 3, warehouse 2's receipt deleted, a new receipt added,
+    # and an invalid row added that must count as nothing.
+    after = spark.createDataFrame([(1, 10, "TRANSFER_IN", Decimal("5")), (1, 10, "MANUAL_ISSUE", Decimal("3")),
+                                   (3, 30, " transfer_in", Decimal("7")), (3, 30, "BOGUS", Decimal("9"))], cols)
+    got = {(r.warehouse_id, r.material_id): r.qty_delta for r in changes.ledger_delta(before, after).collect()}
+    assert got == {(1, 10): Decimal("-1.00"), (2, 20): Decimal("-4.00"), (3, 30): Decimal("7.00")}
