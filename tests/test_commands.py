@@ -135,3 +135,16 @@ def test_ledger_ingest_and_order_merge_are_idempotent(spark, sf_small, scratch_d
     merged = {r.order_id: r.updated_at for r in spark.read.parquet(snap).collect()}
     expected = {r.order_id: r.updated_at for r in loads.merge_order_versions(spark, sf_small).collect()}
     assert merged == expected
+
+
+def test_load_and_daily_writers(spark, sf_small, scratch_dir):
+    from procura.operators import changes, loads
+    for write in (loads.write_partner_tables, loads.write_material_tables, loads.write_document_tables):
+        written = write(spark, sf_small, os.path.join(scratch_dir, write.__name__))
+        assert all(spark.read.parquet(p).count() >= 0 for p in written.values())
+    docs = loads.write_document_tables(spark, sf_small, os.path.join(scratch_dir, "docs2"))
+    counts = {r.table_name: r.row_count for r in loads.load_purchase_documents(spark, sf_small).collect()}
+    assert {n: spark.read.parquet(p).count() for n, p in docs.items()} == counts
+    daily = changes.run_daily_reorder(spark, sf_small, os.path.join(scratch_dir, "daily"))
+    alerts = spark.read.parquet(daily["reorder_alerts"]).count()
+    assert alerts == changes.reorder_after_moves(spark, sf_small).count()
