@@ -1,7 +1,8 @@
 """Further purchasing analyses built on the same model.
 
 Price drift per supplier and material, budget months that cross their alert
-threshold, and the open order backlog per supplier.
+threshold, the open order backlog and delivery lead times per supplier, and
+stock turnover per warehouse and material.
 """
 
 from __future__ import annotations
@@ -127,3 +128,82 @@ WHERE order_status IN ('APPROVED', 'PARTIAL') AND item_status IS DISTINCT FROM '
   AND ordered_qty > coalesce(received_qty, 0)
 GROUP BY supplier_id
 """
+
+
+def supplier_lead_time(spark: SparkSession, source) -> DataFrame:
+    """Days from order to delivery per supplier and material, against the material's stated lead time.
+
+    Every receipt line of a distinct receipt whose order exists is one
+    delivery of the order's supplier; days = receipt date minus order date.
+    Aggregated per (supplier, material) with partial aggregation, then the
+    material's lead time joins in.
+    """
+    t = extracts(spark, source)
+    rl = D.receipt_lines(t).select("receipt_id", "order_id", "material_id", "receipt_date")
+    o = D.current_orders(t, ["supplier_id", "order_date"])
+    m = t.raw("materials").select("material_id", "lead_time_days")
+    d = (rl.join(o, "order_id").join(m, "material_id", "left")
+         .withColumn("days", F.datediff("receipt_date", "order_date")))
+    return (d.groupBy("supplier_id", "material_id")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("deliveries"),
+                 F.avg("days").cast("double").alias("avg_days"),
+                 F.max("days").cast("int").alias("max_days"),
+                 F.max("lead_time_days").cast("int").alias("stated_lead_time_days"),
+                 (F.count(F.when(F.col("days") > F.col("lead_time_days"), F.lit(1))) / F.count(F.lit(1)))
+                 .cast("double").alias("late_share")))
+
+
+SUPPLIER_LEAD_TIME_SQL = f"""
+SELECT o.supplier_id, rl.material_id, count(*) AS deliveries,
+  avg(date_diff('day', o.order_date, rl.receipt_date)) AS avg_days,
+  CAST(max(date_diff('day', o.order_date, rl.receipt_date)) AS INTEGER) AS max_days,
+  CAST(max(m.lead_time_days) AS INTEGER) AS stated_lead_time_days,
+  CAST(count(*) FILTER (WHERE date_diff('day', o.order_date, rl.receipt_date) > m.lead_time_days) AS DOUBLE)
+    / count(*) AS late_share
+FROM {S.RECEIPT_LINES} rl JOIN {S.CURRENT_ORDERS} o ON o.order_id = rl.order_id
+LEFT JOIN materials m ON m.material_id = rl.material_id
+GROUP BY o.supplier_id, rl.material_id
+"""
+
+
+def stock_turnover(spark: SparkSession, source) -> DataFrame:
+    """Yearly issued quantity over average end-of-day stock per warehouse and material.
+
+    Average stock is taken over the days with movement (the end-of-day
+    positions of the daily stock job); turnover is null when that average is
+    not positive.  Slow movers have a low turnover.
+    """
+    from procura.operators.analytics import daily_stock_position
+    from procura.plans.stock import valid_moves
+    t = extracts(spark, source)
+    pos = (daily_stock_position(spark, t).groupBy("warehouse_id", "material_id", F.year("day").alias("year"))
+           .agg(F.avg("on_hand").alias("avg_on_hand"), F.count(F.lit(1)).alias("days_with_moves")))
+    issued = (valid_moves(t).filter(F.col("stock_effect") == -1)
+              .groupBy("warehouse_id", "material_id", F.year("transaction_date").alias("year"))
+              .agg(F.sum("quantity").alias("issued")))
+    j = pos.join(issued, ["warehouse_id", "material_id", "year"], "left")
+    issued_qty = F.coalesce(money("issued"), F.lit(0).cast("decimal(18,2)"))
+    return j.select("warehouse_id", "material_id", F.col("year").cast("int"), issued_qty.alias("issued_qty"),
+                    half_up("avg_on_hand").alias("avg_on_hand"), F.col("days_with_moves").cast("bigint"),
+                    F.when(F.col("avg_on_hand") > 0, issued_qty.cast("double") / F.col("avg_on_hand").cast("double"))
+                    .alias("turnover"))
+
+
+STOCK_TURNOVER_SQL = f"""
+WITH d AS (SELECT warehouse_id, material_id, CAST(transaction_date AS DATE) AS day,
+             CAST(sum(signed_qty) AS DECIMAL(18,2)) AS day_delta FROM {S.VALID_MOVES} v GROUP BY 1, 2, 3),
+p AS (SELECT d.warehouse_id, d.material_id, d.day,
+        CAST(coalesce(b.on_hand, 0) + sum(d.day_delta) OVER (PARTITION BY d.warehouse_id, d.material_id ORDER BY d.day
+          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,2)) AS on_hand
+      FROM d LEFT JOIN {S.OPENING_BALANCES} b ON b.warehouse_id = d.warehouse_id AND b.material_id = d.material_id),
+a AS (SELECT warehouse_id, material_id, year(day) AS year, CAST(sum(on_hand) AS DOUBLE) / count(*) AS avg_on_hand,
+        count(*) AS days_with_moves
+      FROM p GROUP BY 1, 2, 3),
+i AS (SELECT warehouse_id, material_id, year(transaction_date) AS year, sum(quantity) AS issued
+      FROM {S.VALID_MOVES} v WHERE stock_effect = -1 GROUP BY 1, 2, 3)
+SELECT a.warehouse_id, a.material_id, CAST(a.year AS INTEGER) AS year,
+  CAST(coalesce(i.issued, 0) AS DECIMAL(18,2)) AS issued_qty, CAST(round(a.avg_on_hand + sign(a.avg_on_hand) * 1e-9, 2) AS DECIMAL(18,2)) AS avg_on_hand,
+  a.days_with_moves,
+  CASE WHEN a.avg_on_hand > 0 THEN CAST(coalesce(i.issued, 0) AS DOUBLE) / CAST(a.avg_on_hand AS DOUBLE) END AS turnover
+FROM a LEFT JOIN i ON i.warehouse_id = a.warehouse_id AND i.material_id = a.material_id AND i.year = a.year
+"""
