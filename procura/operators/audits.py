@@ -166,69 +166,76 @@ UNION ALL SELECT 'TRANSACTION', transaction_no, count(DISTINCT transaction_id) F
 
 # --------------------------------------------------------- foreign keys
 
-def _dangling(child: DataFrame, fk_col: Column, parent_keys: DataFrame, fk_name: str) -> DataFrame:
-    """Stored child rows whose non-null reference has no parent.
-
-    References are counted per value first; only distinct values meet the
-    parent keys, so a value used by millions of rows crosses the join once.
-    """
-    per_value = (child.select(fk_col.alias("ref")).filter(F.col("ref").isNotNull())
-                 .groupBy("ref").agg(F.count(F.lit(1)).alias("n")))
-    keys = parent_keys.select(F.col(parent_keys.columns[0]).alias("ref")).distinct()
-    return (per_value.join(keys, "ref", "left_anti")
-            .agg(F.sum("n").cast("bigint").alias("dangling_count"))
-            .select(F.lit(fk_name).alias("fk_name"), "dangling_count")
-            .filter(F.col("dangling_count") > 0))
-
-
-def _lines(df: DataFrame, *cols: str) -> DataFrame:
-    return df.select(*cols, F.explode("lines").alias("l"))
+def _refs(df: DataFrame, refs: list[tuple[str, str, Column]]) -> DataFrame:
+    """(fk_name, parent, ref) rows of one child frame, one scan for all its foreign keys."""
+    arr = F.array(*[F.struct(F.lit(name).alias("fk_name"), F.lit(parent).alias("parent"),
+                             col.cast("long").alias("ref")) for name, parent, col in refs])
+    return df.select(F.explode(arr).alias("r")).select("r.*").filter(F.col("ref").isNotNull())
 
 
 def audit_foreign_keys(spark: SparkSession, source) -> DataFrame:
-    """Per foreign key, how many stored references point to no parent row."""
+    """Per foreign key, how many stored references point to no parent row.
+
+    All references of all child tables become (fk_name, parent, value) rows,
+    one scan per child table; they are counted per distinct value (partial
+    aggregation collapses a value used by millions of rows) and meet the
+    union of all parent keys in a single anti join.
+    """
     t = extracts(spark, source)
     req, off, ords = t.raw("purchase_requests"), t.raw("purchase_offers"), t.raw("purchase_orders")
     rec, ins = t.raw("goods_receipts"), t.raw("quality_inspections")
-    partners = t.raw("partners").select("partner_id")
-    warehouses = t.raw("warehouses").select("warehouse_id")
-    materials = t.raw("materials").select("material_id")
-    req_ids = req.select("request_id")
-    order_ids = ords.select("order_id")
     steps = t.raw("approval_steps")
-    parts = [
-        _dangling(req, F.col("requested_by"), partners, "purchase_requests.requested_by"),
-        _dangling(req, F.col("warehouse_id"), warehouses, "purchase_requests.warehouse_id"),
-        _dangling(_lines(req), F.col("l.material_id"), materials, "purchase_requests.lines.material_id"),
-        _dangling(off, F.col("request_id"), req_ids, "purchase_offers.request_id"),
-        _dangling(off, F.col("supplier_id"), partners, "purchase_offers.supplier_id"),
-        _dangling(_lines(off), F.col("l.request_item_id"),
-                  _lines(req).select("l.request_item_id"), "purchase_offers.lines.request_item_id"),
-        _dangling(ords, F.col("supplier_id"), partners, "purchase_orders.supplier_id"),
-        _dangling(_lines(ords), F.col("l.offer_item_id"), _lines(off).select("l.offer_item_id"),
-                  "purchase_orders.lines.offer_item_id"),
-        _dangling(rec, F.col("order_id"), order_ids, "goods_receipts.order_id"),
-        _dangling(_lines(rec), F.col("l.order_item_id"), _lines(ords).select("l.order_item_id"),
-                  "goods_receipts.lines.order_item_id"),
-        _dangling(ins, F.col("receipt_id"), rec.select("receipt_id"), "quality_inspections.receipt_id"),
-        _dangling(_lines(ins), F.col("l.receipt_item_id"), _lines(rec).select("l.receipt_item_id"),
-                  "quality_inspections.lines.receipt_item_id"),
-        _dangling(steps, F.struct("target_table", "target_record_id"),
-                  req_ids.select(F.struct(F.lit("PURCHASE_REQUEST").alias("target_table"),
-                                          F.col("request_id").alias("target_record_id")).alias("k"))
-                  .unionByName(order_ids.select(F.struct(F.lit("PURCHASE_ORDER").alias("target_table"),
-                                                         F.col("order_id").alias("target_record_id")).alias("k"))),
-                  "approval_steps.target_record_id"),
-        _dangling(t.raw("budget_transactions"), F.col("budget_id"), t.raw("department_budgets").select("budget_id"),
-                  "budget_transactions.budget_id"),
-        _dangling(t.raw("budget_transactions"), F.col("related_order_id"), order_ids,
-                  "budget_transactions.related_order_id"),
-        _dangling(t.raw("stock_moves"), F.col("material_id"), materials, "stock_moves.material_id"),
-        _dangling(t.raw("stock_moves"), F.col("warehouse_id"), warehouses, "stock_moves.warehouse_id"),
-        _dangling(t.raw("materials"), F.col("spec.substitute_material_id"), materials,
-                  "materials.spec.substitute_material_id"),
+
+    def lines(df):
+        return df.select(F.explode("lines").alias("l"))
+
+    target = F.when(F.col("target_table") == "PURCHASE_REQUEST", F.lit("request"))\
+        .when(F.col("target_table") == "PURCHASE_ORDER", F.lit("order"))
+    step_refs = (steps.filter(F.col("target_record_id").isNotNull())
+                 .select(F.lit("approval_steps.target_record_id").alias("fk_name"),
+                         F.coalesce(target, F.lit("none")).alias("parent"),
+                         F.col("target_record_id").cast("long").alias("ref")))
+    refs = [
+        _refs(req, [("purchase_requests.requested_by", "partner", F.col("requested_by")),
+                    ("purchase_requests.warehouse_id", "warehouse", F.col("warehouse_id"))]),
+        _refs(lines(req), [("purchase_requests.lines.material_id", "material", F.col("l.material_id"))]),
+        _refs(off, [("purchase_offers.request_id", "request", F.col("request_id")),
+                    ("purchase_offers.supplier_id", "partner", F.col("supplier_id"))]),
+        _refs(lines(off), [("purchase_offers.lines.request_item_id", "request_item", F.col("l.request_item_id"))]),
+        _refs(ords, [("purchase_orders.supplier_id", "partner", F.col("supplier_id"))]),
+        _refs(lines(ords), [("purchase_orders.lines.offer_item_id", "offer_item", F.col("l.offer_item_id"))]),
+        _refs(rec, [("goods_receipts.order_id", "order", F.col("order_id"))]),
+        _refs(lines(rec), [("goods_receipts.lines.order_item_id", "order_item", F.col("l.order_item_id"))]),
+        _refs(ins, [("quality_inspections.receipt_id", "receipt", F.col("receipt_id"))]),
+        _refs(lines(ins), [("quality_inspections.lines.receipt_item_id", "receipt_item",
+                            F.col("l.receipt_item_id"))]),
+        step_refs,
+        _refs(t.raw("budget_transactions"), [("budget_transactions.budget_id", "budget", F.col("budget_id")),
+                                             ("budget_transactions.related_order_id", "order",
+                                              F.col("related_order_id"))]),
+        _refs(t.raw("stock_moves"), [("stock_moves.material_id", "material", F.col("material_id")),
+                                     ("stock_moves.warehouse_id", "warehouse", F.col("warehouse_id"))]),
+        _refs(t.raw("materials"), [("materials.spec.substitute_material_id", "material",
+                                    F.col("spec.substitute_material_id"))]),
     ]
-    return _union(parts)
+    parents = [
+        t.raw("partners").select(F.lit("partner").alias("parent"), F.col("partner_id").alias("ref")),
+        t.raw("warehouses").select(F.lit("warehouse").alias("parent"), F.col("warehouse_id").alias("ref")),
+        t.raw("materials").select(F.lit("material").alias("parent"), F.col("material_id").alias("ref")),
+        req.select(F.lit("request").alias("parent"), F.col("request_id").alias("ref")),
+        lines(req).select(F.lit("request_item").alias("parent"), F.col("l.request_item_id").alias("ref")),
+        lines(off).select(F.lit("offer_item").alias("parent"), F.col("l.offer_item_id").alias("ref")),
+        ords.select(F.lit("order").alias("parent"), F.col("order_id").alias("ref")),
+        lines(ords).select(F.lit("order_item").alias("parent"), F.col("l.order_item_id").alias("ref")),
+        rec.select(F.lit("receipt").alias("parent"), F.col("receipt_id").alias("ref")),
+        lines(rec).select(F.lit("receipt_item").alias("parent"), F.col("l.receipt_item_id").alias("ref")),
+        t.raw("department_budgets").select(F.lit("budget").alias("parent"), F.col("budget_id").alias("ref")),
+    ]
+    per_value = (_union(refs).groupBy("fk_name", "parent", "ref").agg(F.count(F.lit(1)).alias("n")))
+    keys = _union(parents).filter(F.col("ref").isNotNull()).distinct()
+    return (per_value.join(keys, ["parent", "ref"], "left_anti")
+            .groupBy("fk_name").agg(F.sum("n").cast("bigint").alias("dangling_count"))
+            .filter(F.col("dangling_count") > 0))
 
 
 def _fk_sql(name, child_from, ref, parent_sql):
