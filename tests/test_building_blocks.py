@@ -79,6 +79,7 @@ def _moves(spark, rows):
 
 
 def test_inventory_delta_outcomes(spark):
+    # Made-up stock: one material with balances in warehouses 1-3 and a few moves against them.
     now = dt.datetime(2024, 12, 31)
     stock = lambda wh, on, res: [(1, wh, Decimal(on), Decimal(res), now)]
     m = _materials(spark, [(10, None, stock(1, "5", "0") + stock(2, "5", "4") + stock(3, "1", "0"))])
