@@ -158,3 +158,18 @@ def test_ledger_delta_between_snapshots(spark):
                                    (3, 30, " transfer_in", Decimal("7")), (3, 30, "BOGUS", Decimal("9"))], cols)
     got = {(r.warehouse_id, r.material_id): r.qty_delta for r in changes.ledger_delta(before, after).collect()}
     assert got == {(1, 10): Decimal("-1.00"), (2, 20): Decimal("-4.00"), (3, 30): Decimal("7.00")}
+
+
+def test_rejected_command_consumes_nothing(spark):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from procura.operators.fold import capacity_fold
+    # Made-up commands: an order line with 60 left takes 50, then 20 (too much), then 10.
+    df = spark.createDataFrame([("L", 1, "c1", 5000, 6000, None), ("L", 2, "c2", 2000, 6000, None),
+                                ("L", 3, "c3", 1000, 6000, None)],
+                               "k string, o long, command_id string, amount_cents long, cap_cents long, "
+                               "static_code string")
+    schema = StructType([StructField("command_id", StringType()), StructField("result", StringType()),
+                         StructField("used_after_cents", LongType())])
+    got = sorted(tuple(r) for r in capacity_fold(df, ["k"], ["o"], "51008", schema).collect())
+    assert got == [("c1", "ACCEPTED", 5000), ("c2", "51008", 5000), ("c3", "ACCEPTED", 6000)]
