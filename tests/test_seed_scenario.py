@@ -1,8 +1,10 @@
 """A small purchasing scenario built by hand, with results worked out by hand.
 
-All rows are made up for the test: two warehouses, six materials, four
-suppliers, one request with two lines, two competing offers, one order, a
-goods receipt, an inspection with a claim, a manual issue and two budgets.
+All rows are made up for the test: two warehouses, six materials with
+opening stock, three employees and four suppliers, one request with two
+lines, two competing offers, a purchase receipt and a manual issue, and two
+monthly budgets with one commitment.  The last tests add their own small
+command batches (request submissions, inspections) to reach every reject code.
 """
 
 from __future__ import annotations
@@ -143,3 +145,48 @@ def test_materials_with_optional_stock(spark, seed):
 def test_request_numbering(spark, seed):
     got = {(r.doc_type, r.doc_id): r.doc_no for r in changes.assign_document_numbers(spark, seed).collect()}
     assert got[("REQUEST", 1)] == "PR-000001" and got[("OFFER", 502)] == "OF-000502"
+
+
+def test_request_submission_reject_codes(spark, seed):
+    from procura.operators import commands
+
+    def req(rid, wh=WH_CTR, prio="LOW", who=EMP2, lines=None):
+        return (rid, None, who, wh, DAY, DAY, "SUBMITTED", prio, None, T0, lines)
+    line = lambda iid, mat, q: (iid, mat, D(q), D("0"), D("0"), "OPEN")
+    # Made-up submissions, one per rejection reason, plus one good request.
+    rows = [req(1, lines=[line(1, STEEL, "5")]),
+            req(2, lines=[]),
+            req(3, who=999, lines=[line(3, STEEL, "5")]),
+            req(4, wh=99, lines=[line(4, STEEL, "5")]),
+            req(5, prio="SOON", lines=[line(5, STEEL, "5")]),
+            req(6, lines=[line(6, 999, "5")]),
+            req(7, lines=[line(7, STEEL, "0")]),
+            req(8, lines=[line(8, STEEL, "1"), line(9, STEEL, "2")]),
+            req(9, wh=99, prio="SOON", lines=[line(10, 999, "-1")])]
+    t = Extracts.from_frames(spark, {"warehouses": seed.raw("warehouses"), "partners": seed.raw("partners"),
+                                     "materials": seed.raw("materials"),
+                                     "purchase_requests": spark.createDataFrame(rows, schemas.PURCHASE_REQUESTS)})
+    got = {r.request_id: (r.result, r.request_no, r.item_count) for r in commands.cmd_create_request(spark, t).collect()}
+    assert got == {1: ("ACCEPTED", "PR-000001", 1), 2: ("NO_LINES", None, 0), 3: ("FK_REQUESTER", None, 0),
+                   4: ("FK_WAREHOUSE", None, 0), 5: ("BAD_PRIORITY", None, 0), 6: ("FK_MATERIAL", None, 0),
+                   7: ("BAD_QUANTITY", None, 0), 8: ("DUPLICATE_MATERIAL", None, 0), 9: ("FK_WAREHOUSE", None, 0)}
+
+
+def test_inspection_of_a_foreign_receipt_line(spark, seed):
+    from procura.operators import commands
+    # Made-up receipts and inspections: inspection 2 names a line of receipt 20 while inspecting receipt 10.
+    receipts = spark.createDataFrame([
+        (10, None, 1, WH_CTR, EMP3, "INV-1", None, DAY, "POSTED", None, [(100, 1, STEEL, D("10"), D("10"), D("0"))]),
+        (20, None, 1, WH_CTR, EMP3, "INV-2", None, DAY, "POSTED", None, [(200, 1, STEEL, D("5"), D("5"), D("0"))]),
+    ], schemas.GOODS_RECEIPTS)
+    inspections = spark.createDataFrame([
+        (1, None, 10, EMP3, DAY, "OPEN", None, T0, [(11, 100, STEEL, D("8"), D("2"), D("0"), None, "OPEN", [])]),
+        (2, None, 10, EMP3, DAY, "OPEN", None, T0, [(21, 200, STEEL, D("1"), D("0"), D("0"), None, "OPEN", []),
+                                                     (22, 100, STEEL, D("1"), D("0"), D("0"), None, "OPEN", []),
+                                                     (23, 100, STEEL, D("0"), D("0"), D("0"), None, "OPEN", [])]),
+    ], schemas.QUALITY_INSPECTIONS)
+    t = Extracts.from_frames(spark, {"goods_receipts": receipts, "quality_inspections": inspections})
+    got = {r.inspection_item_id: (r.result, r.inspected_after)
+           for r in commands.cmd_record_inspection(spark, t).collect()}
+    assert got == {11: ("ACCEPTED", D("10.00")), 21: ("51017", None), 22: ("51018", D("10.00")),
+                   23: ("51016", D("10.00"))}
