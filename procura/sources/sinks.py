@@ -17,7 +17,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> str:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as Parquet; by default refuse to replace anything already at ``path``."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -62,6 +63,22 @@ def current_snapshot(spark: SparkSession, base: str, schema=None) -> DataFrame |
     return reader.parquet(path)
 
 
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` to ``path`` unless a complete write is already there.
+
+    Used for per-batch outputs of streams: a replayed batch recomputes the
+    same rows, so when an earlier attempt finished (``_SUCCESS`` present)
+    nothing is written again and nothing is replaced.  Leftovers of an
+    attempt that failed before committing are ignored by readers.
+    """
+    spark = df.sparkSession
+    fs, p = _fs(spark, path)
+    if fs.exists(p.suffix("/_SUCCESS")):
+        return False
+    df.write.mode("append").parquet(path)
+    return True
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
