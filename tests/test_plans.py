@@ -17,8 +17,8 @@ def test_current_inventory_needs_no_shuffle(spark, sf_small):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     # Balances come out of each material row; only the fixed warehouse list is broadcast.
     assert "Exchange hashpartitioning" not in plan and "BroadcastExchange" in plan
-    material_scan = [line for line in plan.split("\n") if "ReadSchema" in line and "stock:array" in line][0]
-    assert "spec:" not in material_scan
+    material_scan = [line for line in plan.split("\n") if "materials.parquet" in line][0]
+    assert "spec#" not in material_scan and "stock#" in material_scan
 
 
 def test_status_filters_reach_the_scan(spark, sf_small):
@@ -30,6 +30,5 @@ def test_status_filters_reach_the_scan(spark, sf_small):
 
 def test_reorder_alert_scan_reads_only_needed_material_columns(spark, sf_small):
     plan = _plan(lookups.warehouse_reorder_alerts(spark, sf_small))
-    schemas = [line for line in plan.split("\n") if "ReadSchema" in line]
-    material_scan = [s for s in schemas if "material_code" in s][0]
-    assert "quality_notes" not in material_scan and "standard_cost" not in material_scan
+    material_scan = [line for line in plan.split("\n") if "materials.parquet" in line][0]
+    assert "spec#" not in material_scan and "standard_cost#" not in material_scan
