@@ -1,0 +1 @@
+"""The text operators' tests use the same Spark session as the others."""
