@@ -78,3 +78,24 @@ def without_repeated_bytes(rows: list[tuple], size: int = 100) -> dict:
         kept = bytes(b for b, g in zip(data, gone) if not g)
         out[i] = len(data), sum(gone), len(re.findall(b"\1+", bytes(gone))), hashlib.sha256(kept).hexdigest()
     return out
+
+
+def base_spans(text: str | None) -> list[tuple]:
+    """(start, rank, end) of e-mail, IP, card and phone matches that pass their checks."""
+    text, out = text or "", []
+
+    def luhn(digits: str) -> bool:
+        total = 0
+        for i, d in enumerate(map(int, reversed(digits))):
+            total += sum(divmod(2 * d, 10)) if i % 2 else d
+        return total % 10 == 0
+
+    patterns = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]")
+    for rank, pattern in enumerate(patterns):
+        for m in re.finditer(pattern, text):
+            digits = re.sub("[^0-9]", "", m[0])
+            if (rank == 0 or rank == 1 and all(int(x) <= 255 for x in m[0].split("."))
+                    or rank == 2 and 14 <= len(digits) <= 19 and luhn(digits) or rank == 3 and 10 <= len(digits) <= 15):
+                out.append((m.start(), rank, m.end()))
+    return sorted(out)
