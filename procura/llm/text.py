@@ -81,6 +81,25 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, block: int = BLOCK) -
             at = to
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """A 64-bit hash of the bytes in each span; spans come in order and don't overlap."""
+    values, out, block = byte_values(lower), np.empty(len(starts), np.uint64), 1 << 16
+    up, down = powers(BASE, block), powers(BASE_INVERSE, block)
+    i = 0
+    while i < len(out):
+        lo = int(starts[i])
+        j = max(i + 1, int(np.searchsorted(ends, lo + block, "right")))
+        size = int(ends[j - 1]) - lo
+        if size > len(up):
+            up, down = powers(BASE, size), powers(BASE_INVERSE, size)
+        sums = np.zeros(size + 1, np.uint64)
+        np.cumsum(values[data[lo:lo + size]] * up[:size], out=sums[1:])
+        s, e = starts[i:j] - lo, ends[i:j] - lo
+        out[i:j] = mix((sums[e] - sums[s]) * down[s] + (e - s).astype(np.uint64))
+        i = j
+    return out
+
+
 class Words:
     """The words of all texts in a column: runs of bytes that are no blank.
 
@@ -107,21 +126,7 @@ class Words:
 
     def hashes(self, lower: bool = False) -> np.ndarray:
         """A 64-bit hash of every word."""
-        values, out = byte_values(lower), np.empty(len(self.starts), np.uint64)
-        up, down = powers(BASE, 1 << 16), powers(BASE_INVERSE, 1 << 16)
-        i = 0
-        while i < len(out):
-            lo = int(self.starts[i])
-            j = max(i + 1, int(np.searchsorted(self.ends, lo + (1 << 16), "right")))
-            size = int(self.ends[j - 1]) - lo
-            if size > len(up):
-                up, down = powers(BASE, size), powers(BASE_INVERSE, size)
-            sums = np.zeros(size + 1, np.uint64)
-            np.cumsum(values[self.data[lo:lo + size]] * up[:size], out=sums[1:])
-            s, e = self.starts[i:j] - lo, self.ends[i:j] - lo
-            out[i:j] = mix((sums[e] - sums[s]) * down[s] + (e - s).astype(np.uint64))
-            i = j
-        return out
+        return span_hashes(self.data, self.starts, self.ends, lower)
 
 
 def shingles(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
