@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from procura.llm.text import saved, slices
-from procura.llm.tokens import ColumnEncoder, json_tokenizer
+from procura.llm.tokens import json_tokenizer
 
 #: Groups of large lengths.
 GROUPS = 48
@@ -44,7 +44,7 @@ _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 def _pieces(definition, size: int, end_id: int):
     """A task's function: each document's tokens, cut into pieces that fit a sequence."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = ColumnEncoder(json_tokenizer(definition.value))
+        encode = json_tokenizer(definition.value)
         for batch in slices(batches, "text"):
             ids, bounds = encode(batch.column("text"))
             rows = []

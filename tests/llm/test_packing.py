@@ -27,7 +27,7 @@ def odd_texts(n=3000, seed=8):
 
 def test_ids_are_those_of_the_tokenizer():
     texts = odd_texts()
-    encode = tokens.ColumnEncoder(tokens.json_tokenizer(open(FILE, encoding="utf-8").read()))
+    encode = tokens.json_tokenizer(open(FILE, encoding="utf-8").read())
     for part in (texts[:1500], texts[1500:], []):
         ids, first = encode(pa.array(part, pa.string()))
         assert [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:])] == (ids_of(part) if part else [])
