@@ -199,6 +199,22 @@ def without_repeated_passages(documents: DataFrame, window: int = 50) -> DataFra
             .mapInArrow(_kept, "doc_id long, kept string, n_words long, n_removed long"))
 
 
+def documents_without_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
+    """``documents`` with repeated passages taken out of ``text``; rows that hold nothing else go.
+
+    A text that loses nothing stays as it is, others have single blanks
+    between their words.
+    """
+    spans = (repeated_passages(documents, window).groupBy(F.col("doc_id").alias("_id"))
+             .agg(F.collect_list(F.struct("start", "end")).alias("passages")))
+    touched = documents.join(spans, F.col("doc_id") == F.col("_id"), "left")
+    others = [c for c in documents.columns if c != "text"]
+    kept = (touched.where("_id is not null").select(F.struct(*others).alias("row"), "text", "passages")
+            .mapInArrow(_kept, f"row {documents.select(F.struct(*others)).dtypes[0][1]}, kept string, n_words long, n_removed long"))
+    return (touched.where("_id is null").select(*documents.columns)
+            .unionByName(kept.where("kept <> ''").select("row.*", F.col("kept").alias("text"))))
+
+
 def repeated_passage_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per document of the folder: words, words removed as repeated passages of 50 or more, digest of the rest."""
     kept = without_repeated_passages(spark.read.parquet(f"{folder}/documents.parquet"))
