@@ -6,8 +6,8 @@ maximum, in a fixed order, without pulling rows into one task or through
 Python: rows are range-partitioned and sorted by the order columns, each
 partition is counted (one number per partition), a running sum over those
 counts gives every partition its offset, and a row's id is its partition's
-offset plus its position inside the partition.  The order columns must
-identify a row, so a recomputed partition gets the same ids again.
+offset plus its position inside the partition.  Counting and numbering read the same
+written copy: Spark may partition a frame that it computes twice in two ways.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from procura.sources.sinks import ensure_checkpoint_dir
+
 
 def assign_ids(df: DataFrame, order_cols: list[str], id_col: str, start: "int | DataFrame") -> DataFrame:
     """Add ``id_col`` = start + 1, start + 2, ... in ``order_cols`` order.
@@ -26,6 +28,8 @@ def assign_ids(df: DataFrame, order_cols: list[str], id_col: str, start: "int |
     ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
     numbered = (ordered.withColumn("_pid", F.spark_partition_id())
                 .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33)))
+    ensure_checkpoint_dir(df.sparkSession)
+    numbered = numbered.checkpoint()
     # One row per partition: the offsets table is bounded by the partition count.
     offsets = (numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_off", F.coalesce(F.sum("_n").over(

@@ -173,3 +173,17 @@ def test_rejected_command_consumes_nothing(spark):
                          StructField("used_after_cents", LongType())])
     got = sorted(tuple(r) for r in capacity_fold(df, ["k"], ["o"], "51008", schema).collect())
     assert got == [("c1", "ACCEPTED", 5000), ("c2", "51008", 5000), ("c3", "ACCEPTED", 6000)]
+
+
+def test_ids_over_many_partitions(spark):
+    from procura.functions.keys import assign_ids
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "65536", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "65536"}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        rows = spark.range(20_000).selectExpr("id * 7 % 20000 as k", "repeat(sha2(cast(id as string), 512), 4) as wide")
+        got = assign_ids(rows, ["k"], "new_id", 100).select("k", "new_id").collect()
+        assert len(got) == 20_000 and all(r.new_id == r.k + 101 for r in got)
+    finally:
+        for key in small:
+            spark.conf.unset(key)

@@ -20,8 +20,8 @@ from procura.sources.extracts import Extracts
 
 T0 = dt.datetime(2026, 5, 1, 9, 0, 0)
 DAY = dt.date(2026, 5, 1)
-WH_CTR, WH_PLT = 1, 2
-STEEL, ALUM, BOX, BOLT, LUBE, LABEL = 11, 12, 13, 14, 15, 16
+NORTH, SOUTH = 1, 2
+FLOUR, SUGAR, YEAST, TRAY, FILTER, BAG = 11, 12, 13, 14, 15, 16
 SUP1, SUP2, SUP3, SUP4 = 101, 102, 103, 104
 EMP1, EMP2, EMP3 = 201, 202, 203
 
@@ -34,54 +34,54 @@ def _partners(spark):
     def sup(pid, code, name, contacts):
         cs = [(pid * 10 + i, c, None, None, None, i == 0, True) for i, c in enumerate(contacts)]
         return (pid, "SUPPLIER", name, None, None, True, T0, None, None, (code, f"TX{pid}", 30, False, None, cs))
-    rows = [emp(EMP1, "EMP-001", "Ayse", "Kaya", 1, "Procurement"),
-            emp(EMP2, "EMP-002", "Burak", "Sahin", 2, "Procurement"),
-            emp(EMP3, "EMP-003", "Cem", "Aydin", 2, "Operations"),
-            sup(SUP1, "SUP-001", "Metal Supplier", ["A", "B"]), sup(SUP2, "SUP-002", "Packaging Supplier", ["C"]),
-            sup(SUP3, "SUP-003", "Service Supplier", ["D"]), sup(SUP4, "SUP-004", "Logistics Supplier", [])]
+    rows = [emp(EMP1, "31", "Ida", "Holm", 1, "Procurement"),
+            emp(EMP2, "32", "Otto", "Brandt", 2, "Procurement"),
+            emp(EMP3, "33", "Mira", "Lund", 2, "Operations"),
+            sup(SUP1, "V-11", "Mill and Sons", ["A", "B", "E"]), sup(SUP2, "V-12", "Oven Works", ["C"]),
+            sup(SUP3, "V-13", "Clean Air", ["D"]), sup(SUP4, "V-14", "Paper Bags", [])]
     return spark.createDataFrame(rows, schemas.PARTNERS)
 
 
 def _materials(spark):
     def m(mid, code, level, cost, stock):
-        return (mid, code, code.lower(), "RAW", "PCS", D(level), D(cost), 5, False, True, None,
+        return (mid, code, code.lower(), "RAW", "KG", D(level), D(cost), 5, False, True, None,
                 [(mid * 10 + i, wh, D(on), D(res), T0) for i, (wh, on, res) in enumerate(stock)])
     return spark.createDataFrame([
-        m(STEEL, "RM-STEEL-01", "800", "48.00", [(WH_CTR, "1200", "100")]),
-        m(ALUM, "RM-ALUM-01", "500", "62.00", []),
-        m(BOX, "PK-BOX-01", "200", "3.20", [(WH_PLT, "150", "20")]),
-        m(BOLT, "MRO-BOLT-01", "600", "0.80", [(WH_CTR, "500", "50")]),
-        m(LUBE, "MRO-LUBE-01", "60", "15.50", [(WH_CTR, "40", "5")]),
-        m(LABEL, "PK-LABEL-01", "400", "1.10", [(WH_PLT, "300", "0")]),
+        m(FLOUR, "FL-550", "90", "0.75", [(NORTH, "210", "35")]),
+        m(SUGAR, "SU-2", "40", "1.15", []),
+        m(YEAST, "YE-7", "25", "2.40", [(SOUTH, "31", "9")]),
+        m(TRAY, "TR-60", "70", "12.30", [(NORTH, "66", "4")]),
+        m(FILTER, "OF-3", "8", "33.90", [(NORTH, "9", "2")]),
+        m(BAG, "BG-1", "500", "0.05", [(SOUTH, "480", "0")]),
     ], schemas.MATERIALS)
 
 
 def _frames(spark):
-    warehouses = spark.createDataFrame([(WH_CTR, "WH-CTR", "Central", "A", EMP3, True),
-                                        (WH_PLT, "WH-PLT", "Plant", "B", EMP3, True)], schemas.WAREHOUSES)
+    warehouses = spark.createDataFrame([(NORTH, "N", "North bakery", "A", EMP3, True),
+                                        (SOUTH, "S", "South bakery", "B", EMP3, True)], schemas.WAREHOUSES)
     requests = spark.createDataFrame([
-        (1, None, EMP2, WH_CTR, DAY, DAY + dt.timedelta(days=14), "ORDERED", "HIGH", None, T0,
-         [(1001, STEEL, D("300"), D("300"), D("0"), "SOURCED"), (1002, BOLT, D("600"), D("600"), D("0"), "SOURCED")]),
+        (1, None, EMP2, NORTH, DAY, DAY + dt.timedelta(days=14), "ORDERED", "HIGH", None, T0,
+         [(1001, FLOUR, D("120"), D("120"), D("0"), "SOURCED"), (1002, TRAY, D("35"), D("35"), D("0"), "SOURCED")]),
     ], schemas.PURCHASE_REQUESTS)
     offers = spark.createDataFrame([
         (501, None, 1, SUP1, EMP1, DAY, DAY + dt.timedelta(days=30), "SUBMITTED", None, T0,
-         [(5011, 1001, STEEL, D("300"), D("47.50"), None, "QUOTED"),
-          (5012, 1002, BOLT, D("600"), D("0.92"), None, "QUOTED")]),
+         [(5011, 1001, FLOUR, D("120"), D("0.81"), None, "QUOTED"),
+          (5012, 1002, TRAY, D("35"), D("11.75"), None, "QUOTED")]),
         (502, None, 1, SUP2, EMP1, DAY, DAY + dt.timedelta(days=30), "ACCEPTED", None, T0,
-         [(5021, 1001, STEEL, D("300"), D("46.80"), None, "AWARDED"),
-          (5022, 1002, BOLT, D("600"), D("0.88"), None, "AWARDED")]),
+         [(5021, 1001, FLOUR, D("120"), D("0.78"), None, "AWARDED"),
+          (5022, 1002, TRAY, D("35"), D("12.10"), None, "AWARDED")]),
     ], schemas.PURCHASE_OFFERS)
     budgets = spark.createDataFrame([
-        (1, "Procurement", 2026, 5, D("25000.00"), D("75.00"), EMP1, T0),
-        (2, "Operations", 2026, 5, D("18000.00"), D("80.00"), EMP1, T0),
+        (1, "Procurement", 2026, 5, D("3200.00"), D("70.00"), EMP1, T0),
+        (2, "Operations", 2026, 5, D("1950.00"), D("85.00"), EMP1, T0),
     ], schemas.DEPARTMENT_BUDGETS)
-    ledger = spark.createDataFrame([(1, 1, 701, "COMMITMENT", D("14568.00"), None, EMP1, T0)],
+    ledger = spark.createDataFrame([(1, 1, 701, "COMMITMENT", D("511.35"), None, EMP1, T0)],
                                    schemas.BUDGET_TRANSACTIONS)
 
     def move(i, typ, wh, mat, q):
         return (i, i, None, typ, wh, mat, D(q), None, None, None, None, EMP3, T0, "POSTED", T0)
-    moves = spark.createDataFrame([move(1, "PURCHASE_RECEIPT", WH_CTR, STEEL, "240"),
-                                   move(2, "MANUAL_ISSUE", WH_CTR, BOLT, "20")], schemas.STOCK_MOVES)
+    moves = spark.createDataFrame([move(1, "PURCHASE_RECEIPT", NORTH, FLOUR, "57"),
+                                   move(2, "MANUAL_ISSUE", NORTH, TRAY, "13")], schemas.STOCK_MOVES)
     return Extracts.from_frames(spark, {
         "warehouses": warehouses, "partners": _partners(spark), "materials": _materials(spark),
         "purchase_requests": requests, "purchase_offers": offers, "department_budgets": budgets,
@@ -95,51 +95,49 @@ def seed(spark):
 
 def test_active_supplier_contacts(spark, seed):
     got = {r.supplier_code: r.active_contact_count for r in views.active_suppliers(spark, seed).collect()}
-    assert got == {"SUP-001": 2, "SUP-002": 1, "SUP-003": 1, "SUP-004": 0}
+    assert got == {"V-11": 3, "V-12": 1, "V-13": 1, "V-14": 0}
 
 
 def test_opening_inventory_and_alerts(spark, seed):
     got = {r.material_code: r.available for r in views.current_inventory(spark, seed).collect()}
-    assert got == {"RM-STEEL-01": D("1100.00"), "MRO-BOLT-01": D("450.00"), "MRO-LUBE-01": D("35.00"),
-                   "PK-BOX-01": D("130.00"), "PK-LABEL-01": D("300.00")}
+    assert got == {"FL-550": D("175.00"), "TR-60": D("62.00"), "OF-3": D("7.00"), "YE-7": D("22.00"), "BG-1": D("480.00")}
     alerts = {r.material_code for r in lookups.warehouse_reorder_alerts(spark, seed).collect()}
-    assert alerts == {"MRO-BOLT-01", "MRO-LUBE-01", "PK-BOX-01", "PK-LABEL-01"}
+    assert alerts == {"TR-60", "OF-3", "YE-7", "BG-1"}
 
 
 def test_balances_after_receipt_and_issue(spark, seed):
     got = {(r.warehouse_id, r.material_id): (r.on_hand, r.outcome)
            for r in changes.apply_inventory_delta(spark, seed).collect()}
-    assert got == {(WH_CTR, STEEL): (D("1440.00"), "UPDATED"), (WH_CTR, BOLT): (D("480.00"), "UPDATED")}
+    assert got == {(NORTH, FLOUR): (D("267.00"), "UPDATED"), (NORTH, TRAY): (D("53.00"), "UPDATED")}
     ctr = {r.material_code: (r.on_hand, r.reserved, r.available, r.reorder_level)
-           for r in changes.reorder_after_moves(spark, seed).collect() if r.warehouse_code == "WH-CTR"}
-    assert ctr == {"MRO-BOLT-01": (D("480.00"), D("50.00"), D("430.00"), D("600.00")),
-                   "MRO-LUBE-01": (D("40.00"), D("5.00"), D("35.00"), D("60.00"))}
+           for r in changes.reorder_after_moves(spark, seed).collect() if r.warehouse_code == "N"}
+    assert ctr == {"TR-60": (D("53.00"), D("4.00"), D("49.00"), D("70.00")), "OF-3": (D("9.00"), D("2.00"), D("7.00"), D("8.00"))}
 
 
 def test_offer_ranking(spark, seed):
     got = {(r.request_item_id, r.offer_rank): (r.supplier_name, r.unit_price)
            for r in lookups.request_offer_ranking(spark, seed).collect()}
-    assert got[(1001, 1)] == ("Packaging Supplier", D("46.80"))
-    assert got[(1001, 2)] == ("Metal Supplier", D("47.50"))
-    assert got[(1002, 1)] == ("Packaging Supplier", D("0.88"))
+    assert got[(1001, 1)] == ("Oven Works", D("0.78"))
+    assert got[(1001, 2)] == ("Mill and Sons", D("0.81"))
+    assert got[(1002, 1)] == ("Mill and Sons", D("11.75"))
     last = {(r.supplier_id, r.material_id): r.last_unit_price
             for r in lookups.supplier_last_quoted_price(spark, seed).collect()}
-    assert last[(SUP2, STEEL)] == D("46.80")
+    assert last[(SUP2, FLOUR)] == D("0.78")
 
 
 def test_budget_usage_and_audit(spark, seed):
     got = {r.department_name: (r.committed_amount, r.remaining_amount, r.usage_pct)
            for r in views.budget_usage(spark, seed).collect()}
-    assert got == {"Procurement": (D("14568.00"), D("10432.00"), D("58.27")),
-                   "Operations": (D("0.00"), D("18000.00"), D("0.00"))}
-    assert [r.new_value for r in changes.audit_budget_insert(spark, seed).collect()] == ["COMMITMENT:14568.00"]
+    assert got == {"Procurement": (D("511.35"), D("2688.65"), D("15.98")),
+                   "Operations": (D("0.00"), D("1950.00"), D("0.00"))}
+    assert [r.new_value for r in changes.audit_budget_insert(spark, seed).collect()] == ["COMMITMENT:511.35"]
 
 
 def test_materials_with_optional_stock(spark, seed):
     rows = outer_joins.materials_with_optional_stock(spark, seed).collect()
     assert len(rows) == 6
-    alum = [r for r in rows if r.material_code == "RM-ALUM-01"]
-    assert len(alum) == 1 and alum[0].warehouse_id is None and alum[0].on_hand is None
+    sugar = [r for r in rows if r.material_code == "SU-2"]
+    assert len(sugar) == 1 and sugar[0].warehouse_id is None and sugar[0].on_hand is None
 
 
 def test_request_numbering(spark, seed):
@@ -150,18 +148,18 @@ def test_request_numbering(spark, seed):
 def test_request_submission_reject_codes(spark, seed):
     from procura.operators import commands
 
-    def req(rid, wh=WH_CTR, prio="LOW", who=EMP2, lines=None):
+    def req(rid, wh=NORTH, prio="LOW", who=EMP2, lines=None):
         return (rid, None, who, wh, DAY, DAY, "SUBMITTED", prio, None, T0, lines)
     line = lambda iid, mat, q: (iid, mat, D(q), D("0"), D("0"), "OPEN")
     # Made-up submissions, one per rejection reason, plus one good request.
-    rows = [req(1, lines=[line(1, STEEL, "5")]),
+    rows = [req(1, lines=[line(1, FLOUR, "5")]),
             req(2, lines=[]),
-            req(3, who=999, lines=[line(3, STEEL, "5")]),
-            req(4, wh=99, lines=[line(4, STEEL, "5")]),
-            req(5, prio="SOON", lines=[line(5, STEEL, "5")]),
+            req(3, who=999, lines=[line(3, FLOUR, "5")]),
+            req(4, wh=99, lines=[line(4, FLOUR, "5")]),
+            req(5, prio="SOON", lines=[line(5, FLOUR, "5")]),
             req(6, lines=[line(6, 999, "5")]),
-            req(7, lines=[line(7, STEEL, "0")]),
-            req(8, lines=[line(8, STEEL, "1"), line(9, STEEL, "2")]),
+            req(7, lines=[line(7, FLOUR, "0")]),
+            req(8, lines=[line(8, FLOUR, "1"), line(9, FLOUR, "2")]),
             req(9, wh=99, prio="SOON", lines=[line(10, 999, "-1")])]
     t = Extracts.from_frames(spark, {"warehouses": seed.raw("warehouses"), "partners": seed.raw("partners"),
                                      "materials": seed.raw("materials"),
@@ -176,14 +174,14 @@ def test_inspection_of_a_foreign_receipt_line(spark, seed):
     from procura.operators import commands
     # Made-up receipts and inspections: inspection 2 names a line of receipt 20 while inspecting receipt 10.
     receipts = spark.createDataFrame([
-        (10, None, 1, WH_CTR, EMP3, "INV-1", None, DAY, "POSTED", None, [(100, 1, STEEL, D("10"), D("10"), D("0"))]),
-        (20, None, 1, WH_CTR, EMP3, "INV-2", None, DAY, "POSTED", None, [(200, 1, STEEL, D("5"), D("5"), D("0"))]),
+        (10, None, 1, NORTH, EMP3, "INV-1", None, DAY, "POSTED", None, [(100, 1, FLOUR, D("10"), D("10"), D("0"))]),
+        (20, None, 1, NORTH, EMP3, "INV-2", None, DAY, "POSTED", None, [(200, 1, FLOUR, D("5"), D("5"), D("0"))]),
     ], schemas.GOODS_RECEIPTS)
     inspections = spark.createDataFrame([
-        (1, None, 10, EMP3, DAY, "OPEN", None, T0, [(11, 100, STEEL, D("8"), D("2"), D("0"), None, "OPEN", [])]),
-        (2, None, 10, EMP3, DAY, "OPEN", None, T0, [(21, 200, STEEL, D("1"), D("0"), D("0"), None, "OPEN", []),
-                                                     (22, 100, STEEL, D("1"), D("0"), D("0"), None, "OPEN", []),
-                                                     (23, 100, STEEL, D("0"), D("0"), D("0"), None, "OPEN", [])]),
+        (1, None, 10, EMP3, DAY, "OPEN", None, T0, [(11, 100, FLOUR, D("8"), D("2"), D("0"), None, "OPEN", [])]),
+        (2, None, 10, EMP3, DAY, "OPEN", None, T0, [(21, 200, FLOUR, D("1"), D("0"), D("0"), None, "OPEN", []),
+                                                     (22, 100, FLOUR, D("1"), D("0"), D("0"), None, "OPEN", []),
+                                                     (23, 100, FLOUR, D("0"), D("0"), D("0"), None, "OPEN", [])]),
     ], schemas.QUALITY_INSPECTIONS)
     t = Extracts.from_frames(spark, {"goods_receipts": receipts, "quality_inspections": inspections})
     got = {r.inspection_item_id: (r.result, r.inspected_after)
