@@ -15,10 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from procura.llm.text import saved
+
 #: Words in a k-mer; bits of a hash that name its bin.
 SHINGLE, BIN_BITS = 3, 6
 #: Documents whose ids agree but for these lower bits are put in order together.
 RANGE_BITS = 12
+#: Ranges whose first ids are broadcast, at most (two numbers each); beyond, Spark joins them by shuffle.
+FIRSTS = 1_000_000
 
 _KMERS = "array<struct<h:bigint,p:int>>"
 
@@ -107,7 +111,9 @@ def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
     # One row for several thousand ids.
     every = Window.orderBy("_range")
     before = F.coalesce(F.lag("_range").over(every), F.max("_range").over(Window.partitionBy()))
-    firsts = firsts.select("_first", before.alias("_before"))
+    firsts = saved(firsts.select("_first", before.alias("_before")))
+    if firsts.count() <= FIRSTS:
+        firsts = F.broadcast(firsts)  # else the texts would travel once more
     order = Window.partitionBy("_range").orderBy("_copy", F.asc_nulls_first("doc_id"), "text")
     rows = documents.join(firsts, documents["doc_id"].eqNullSafe(firsts["_first"]), "left")
     rows = (rows.withColumn("_to", F.explode(F.when(F.col("_before").isNull(), F.array(F.struct(range_.alias("r"), F.lit(0).alias("c"))))
