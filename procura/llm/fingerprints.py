@@ -2,8 +2,8 @@
 
 A text's k-mers are its runs of ``SHINGLE`` words, numbered by occurrence, so
 that the third "to be or" differs from the second.  Their hashes fall into 64
-bins.  In every bin the two smallest are selected, put back into the order in which they stand in the text, and hashed together.  Two
-texts agree in a bin only if they share its smallest k-mers and have them in
+bins.  In every bin the two smallest are selected, put back into the order
+in which they stand in the text, and hashed together.  Two texts agree in a bin only if they share its smallest k-mers and have them in
 the same order, which moving or editing parts of a text both disturb.
 
 One sort per text replaces a permutation per bin: a hash's upper bits name its
