@@ -11,7 +11,7 @@ other pairs weigh infinitely much.  With that the least path is the sequence
 that merging the whole word would give.
 
 No piece reaches over a blank after a letter, so words are encoded by
-themselves, each distinct one once per task.
+themselves, each distinct one once per Python worker.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,50 +48,71 @@ class Transducer:
     """Encodes words with a model from ``read_model``."""
 
     def __init__(self, model: dict):
-        self.pieces, self.scores, self.bytes = model["pieces"], model["scores"], model["bytes"]
-        self.longest, self.pairs = max(map(len, self.pieces)), {}
-
-    def _merged(self, text: str) -> list[str]:
-        parts = list(text)
-        while True:
-            best = max(((self.scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))), default=(-np.inf, 0))
-            if best[0] == -np.inf:
-                return parts
-            parts[-best[1]:2 - best[1]] = [parts[-best[1]] + parts[1 - best[1]]]
-
-    def _fit(self, a: str, b: str) -> bool:
-        found = self.pairs.get((a, b))
+        self.pieces, self.bytes = model["pieces"], model["bytes"]
+        self.ranks = {piece: -score for piece, score in model["scores"].items()}  # merges of lower rank come first
+        self.longest, self.parts, self.pairs = max(map(len, self.pieces)), {}, {}
+
+    def _parts(self, piece: str) -> tuple[str, str] | None:
+        """The two pieces whose merging gives ``piece``, or None if merging never makes it."""
+        if piece not in self.parts:
+            cuts = ((piece[:k], piece[k:]) for k in range(1, len(piece)))
+            self.parts[piece] = next((c for c in cuts if all(map(self._made, c)) and self._apart(*c, self.ranks[piece])), None)
+        return self.parts[piece]
+
+    def _made(self, piece: str) -> bool:
+        return len(piece) == 1 or piece in self.ranks and self._parts(piece) is not None
+
+    def _apart(self, a: str, b: str, limit: float = np.inf) -> bool:
+        """Whether merges of a rank under ``limit`` make ``a`` and ``b`` side by side and none across their border.
+
+        Takes the merges back, the latest first.  What then stands at the
+        border was there until that merge, so one across it must come later.
+        Of equal merges the left one comes first.
+        """
+        ranks = self.ranks
+        while not ranks.get(a + b, np.inf) < limit:
+            if len(a) == len(b) == 1:
+                return True
+            if len(b) == 1 or len(a) > 1 and ranks[a] > ranks[b]:
+                limit, a = ranks[a], self._parts(a)[1]
+            else:
+                limit, b = ranks[b] + 0.5, self._parts(b)[0]
+        return False
+
+    def _fit(self, last: str, arc: str) -> bool:
+        found = self.pairs.get((last, arc))
         if found is None:
             if len(self.pairs) > 1 << 19:
                 self.pairs.clear()
-            found = self.pairs[a, b] = self._merged(a + b) == ([a, b] if a else [b])
+            found = self.pairs[last, arc] = self._made(arc) and (not last or self._apart(last, arc))
         return found
 
     def __call__(self, word: str) -> list[int]:
         """Ids of the least path for one word with the blanks before it."""
-        text = word.replace(" ", MARK)
-        # By place and last piece: weight of the least path there, and where it came from.
-        lattice: list[dict] = [{"": (0.0, "")}] + [{} for _ in text]
-        for i in range(len(text)):
-            if not lattice[i]:
-                continue
-            for j in range(i + 1, min(len(text), i + self.longest) + 1):
-                arc = text[i:j]
-                weight = -self.scores[arc] if arc in self.scores else 1e12 if j == i + 1 else None
-                if weight is None:
-                    continue
-                for last, (before, _) in lattice[i].items():
-                    total = before + weight
-                    if self._fit(last, arc) and (arc not in lattice[j] or total < lattice[j][arc][0]):
-                        lattice[j][arc] = total, last
+        text, ranks = word.replace(" ", MARK), self.ranks
+        # By place: the last piece of the path there.  Pairs that don't fit leave one path of finite weight to each place.
+        path = [""]
+        for end in range(1, len(text) + 1):
+            for start in range(max(0, end - self.longest), end):
+                arc = text[start:end]
+                if (arc in ranks or start == end - 1) and self._fit(path[start], arc):
+                    path.append(arc)
+                    break
         ids, at = [], len(text)
-        piece = min(lattice[at], key=lambda x: lattice[at][x][0]) if text else ""
-        while piece:
+        while at:
+            piece = path[at]
             ids.append([self.pieces[piece]] if piece in self.pieces else [self.bytes[b] for b in piece.encode()])
-            piece, at = lattice[at][piece][1], at - len(piece)
+            at -= len(piece)
         return [i for part in reversed(ids) for i in part]
 
 
+@lru_cache(maxsize=1)
+def _encoder(model) -> ColumnEncoder:
+    """An encoder for a broadcast model; a Python worker's next tasks go on with the words it has met."""
+    transducer = Transducer(model.value)
+    return ColumnEncoder(lambda words: [transducer(w) for w in words])
+
+
 def decode(model: dict, ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts, and where each begins, from their ids in a row and where each text's begin."""
     table = [b""] * model["size"]
@@ -112,8 +134,7 @@ def decode(model: dict, ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray,
 def _encoded(model):
     """A task's function: each text's ids, and the checksum of what they decode to."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = Transducer(model.value)
-        encode = ColumnEncoder(lambda words: [transducer(w) for w in words])
+        encode = _encoder(model)
         for batch in slices(batches, "text"):
             text = batch.column("text")
             ids, first = encode(pc.if_else(pc.equal(text, ""), "", pc.binary_join_element_wise("", text, " ")))
