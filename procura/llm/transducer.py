@@ -21,6 +21,7 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -50,7 +51,11 @@ class Transducer:
     def __init__(self, model: dict):
         self.pieces, self.bytes = model["pieces"], model["bytes"]
         self.ranks = {piece: -score for piece, score in model["scores"].items()}  # merges of lower rank come first
-        self.longest, self.parts, self.pairs = max(map(len, self.pieces)), {}, {}
+        self.parts, self.pairs = {}, {}
+        self.arcs = ahocorasick.Automaton()  # finds all pieces in a word, by where they end
+        for piece in self.pieces:
+            self.arcs.add_word(piece, piece)
+        self.arcs.make_automaton()
 
     def _parts(self, piece: str) -> tuple[str, str] | None:
         """The two pieces whose merging gives ``piece``, or None if merging never makes it."""
@@ -80,27 +85,30 @@ class Transducer:
         return False
 
     def _fit(self, last: str, arc: str) -> bool:
-        found = self.pairs.get((last, arc))
-        if found is None:
-            if len(self.pairs) > 1 << 19:
-                self.pairs.clear()
-            found = self.pairs[last, arc] = self._made(arc) and (not last or self._apart(last, arc))
-        return found
+        if len(self.pairs) > 1 << 19:
+            self.pairs.clear()
+        fit = self.pairs[last, arc] = self._made(arc) and (not last or self._apart(last, arc))
+        return fit
 
     def __call__(self, word: str) -> list[int]:
         """Ids of the least path for one word with the blanks before it."""
-        text, ranks = word.replace(" ", MARK), self.ranks
+        text, pairs = word.replace(" ", MARK), self.pairs
         # By place: the last piece of the path there.  Pairs that don't fit leave one path of finite weight to each place.
-        path = [""]
-        for end in range(1, len(text) + 1):
-            for start in range(max(0, end - self.longest), end):
-                arc = text[start:end]
-                if (arc in ranks or start == end - 1) and self._fit(path[start], arc):
-                    path.append(arc)
-                    break
+        path = [""] * (len(text) + 1)
+        for last, arc in self.arcs.iter(text):
+            end = last + 1
+            if path[end]:
+                continue
+            start = end - len(arc)
+            before = path[start]
+            if start and not before:  # no piece ends there: the character goes by its bytes
+                before = path[start] = text[start - 1]
+            fit = pairs.get((before, arc))
+            if self._fit(before, arc) if fit is None else fit:
+                path[end] = arc
         ids, at = [], len(text)
         while at:
-            piece = path[at]
+            piece = path[at] or text[at - 1]
             ids.append([self.pieces[piece]] if piece in self.pieces else [self.bytes[b] for b in piece.encode()])
             at -= len(piece)
         return [i for part in reversed(ids) for i in part]
