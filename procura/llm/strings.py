@@ -3,7 +3,9 @@
 A suffix matters by its first ``size`` bytes only: if they start earlier too,
 they go.  All suffixes that could agree are brought together by their anchor,
 the ``ANCHOR``-byte run in those bytes with the smallest hash.  Neighbouring
-suffixes mostly share it and travel as one row, the bytes they cover.
+suffixes mostly share it and travel as one row, the bytes they cover.  First
+the anchors alone are counted, since a suffix whose anchor is found nowhere
+else has no equal; only the others' bytes travel.
 
 Where they arrive, suffixes are sorted and compared by polynomial hashes, read
 off prefix sums in constant time whatever the length.  Anchors are hashed
@@ -24,29 +26,96 @@ from procura.llm.passages import _least, _runs
 from procura.llm.text import BASE, BASE_INVERSE, byte_values, mix, powers, slices, text_arrays
 
 #: Bytes in an anchor.
-ANCHOR = 12
+ANCHOR = 32
 
 
-def _rows(size: int):
-    """A task's function: the texts' suffixes, as rows of neighbours with one anchor."""
-    anchor_size = min(ANCHOR, size)
+def _neighbours(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, ...]:
+    """Suffixes next to each other with one anchor: the texts' byte values, where each such row starts, its text, anchor and suffixes."""
+    data, offsets = text_arrays(batch.column("text"))
+    values, anchor_size = byte_values()[data], min(ANCHOR, size)
+    if len(data) < size:
+        return values, *np.zeros((2, 0), np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    anchors = _least(_runs(values, anchor_size), size - anchor_size + 1)
+    doc = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
+    inside = np.flatnonzero(doc[:len(anchors)] == doc[size - 1:])
+    anchors, own = anchors[inside], doc[inside]
+    change = np.ones(len(inside), bool)
+    change[1:] = (anchors[1:] != anchors[:-1]) | (own[1:] != own[:-1])
+    begin = np.flatnonzero(change)
+    return values, inside[begin], own[begin], anchors[begin], np.diff(np.append(begin, len(inside)))
+
+
+def _ids(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def _twice(values: np.ndarray, start: np.ndarray, anchor: np.ndarray, n: np.ndarray, size: int) -> np.ndarray:
+    """Whether a row's anchor is at more than one place in it, as in a text of a repeated line."""
+    if not len(start):
+        return np.zeros(0, bool)
+    length = min(ANCHOR, size)
+    places = np.lib.stride_tricks.sliding_window_view(_runs(values, length), size - length + 1)
+    first = np.argmax(places[start] == anchor[:, None], axis=1)
+    last = places.shape[1] - 1 - np.argmax(places[start + n - 1][:, ::-1] == anchor[:, None], axis=1)
+    return start + first < start + n - 1 + last
 
+
+def _anchors(size: int):
+    """A task's function: the texts' anchors.
+
+    Those found twice in a batch of texts, be it in one row of neighbours, are
+    ``known`` to repeat and dealt out evenly; one row without a document stands for them in the count.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
-            data, offsets = text_arrays(batch.column("text"))
-            if len(data) < size:
+            values, start, own, anchor, n = _neighbours(batch, size)
+            _, back, count = np.unique(anchor, return_inverse=True, return_counts=True)
+            known, ids = (count[back] > 1) | _twice(values, start, anchor, n, size), _ids(batch)[own]
+            more = np.unique(anchor[known])
+            deal = np.where(known, mix(anchor + ids.view(np.uint64)), anchor)
+            columns = [pa.array(np.concatenate((deal, more)).view(np.int64)), pa.array(np.concatenate((anchor, more)).view(np.int64)),
+                       pa.array(np.append(ids, np.zeros(len(more), np.int64)), mask=np.arange(len(ids) + len(more)) >= len(ids)),
+                       pa.array(np.append(known, np.zeros(len(more), bool)))]
+            yield pa.RecordBatch.from_arrays(columns, ["deal", "anchor", "doc_id", "known"])
+    return run
+
+
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's function: of rows in order of ``deal``, those known to repeat or with an equal neighbour."""
+    held = None  # the last row, until the next one is seen
+    for batch in batches:
+        batch = pa.Table.from_batches([held, batch] if held else [batch]).combine_chunks().to_batches()[0] if batch.num_rows else batch
+        if not batch.num_rows:
+            continue
+        deal, again = batch.column("deal").to_numpy(), batch.column("known").to_numpy(zero_copy_only=False).copy()
+        same = deal[1:] == deal[:-1]
+        again[1:] |= same
+        again[:-1] |= same
+        held = batch.slice(batch.num_rows - 1).set_column(3, "known", pa.array(again[-1:]))
+        yield _told(batch.slice(0, batch.num_rows - 1), again[:-1])
+    if held:
+        yield _told(held, held.column("known").to_numpy(zero_copy_only=False))
+
+
+def _told(batch: pa.RecordBatch, again: np.ndarray) -> pa.RecordBatch:
+    return batch.filter(pa.array(again & batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False))).select(["doc_id", "anchor"])
+
+
+def _rows(size: int):
+    """A task's function: the texts' suffixes with repeated ``anchors``, as rows of neighbours with one anchor."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 1 << 20):
+            repeated = np.unique(batch.column("anchors").flatten().to_numpy().view(np.uint64))
+            if not len(repeated):
                 continue
-            values = byte_values()[data]
-            anchors = _least(_runs(values, anchor_size), size - anchor_size + 1)
-            doc = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
-            inside = np.flatnonzero(doc[:len(anchors)] == doc[size - 1:])
-            if not len(inside):
+            data, offsets = text_arrays(batch.column("text"))
+            values, start, own, anchor, n = _neighbours(batch, size)
+            chosen = np.isin(anchor, repeated)
+            if not chosen.any():
                 continue
-            anchors, own = anchors[inside], doc[inside]
-            begin = np.flatnonzero(np.concatenate(([True], (anchors[1:] != anchors[:-1]) | (own[1:] != own[:-1]))))
-            n = np.diff(np.append(begin, len(inside)))
-            start, anchor, ids = inside[begin], anchors[begin], batch.column("doc_id").to_numpy(zero_copy_only=False)[own[begin]].astype(np.int64)
-            lengths, at = n + size - 1, inside[begin] - offsets[own[begin]]
+            start, own, anchor, n = start[chosen], own[chosen], anchor[chosen], n[chosen]
+            ids = _ids(batch)[own]
+            lengths, at = n + size - 1, start - offsets[own]
             sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * powers(BASE, len(values)))))
             content = mix((sums[start + lengths] - sums[start]) * powers(BASE_INVERSE, len(values))[start] + n.astype(np.uint64))
             order = np.lexsort((at, ids, content))
@@ -128,7 +197,11 @@ def without_repeated_strings(documents: DataFrame, size: int = 100) -> DataFrame
     each loses what any of them repeats.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    found = (rows.where("doc_id is not null").mapInArrow(_rows(size), "anchor long, doc_id long, at long, n long, bytes binary")
+    anchors = (rows.where("doc_id is not null").mapInArrow(_anchors(size), "deal long, anchor long, doc_id long, known boolean")
+               .repartition("deal").sortWithinPartitions("deal").mapInArrow(_repeated, "doc_id long, anchor long")
+               .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
+    # Both joins deal the texts out by id, so Spark does it once.
+    found = (rows.join(anchors, "doc_id", "left").mapInArrow(_rows(size), "anchor long, doc_id long, at long, n long, bytes binary")
              .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "at").mapInArrow(_repeats(size), "doc_id long, start long, end long"))
     ranges = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     return rows.join(ranges, "doc_id", "left").mapInArrow(_kept, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")

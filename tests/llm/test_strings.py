@@ -15,7 +15,7 @@ def test_matches_all_strings(spark):
     rnd = random.Random(11)
     letters = lambda n: "".join(rnd.choices("abé \n", k=n))
     shared = [letters(400) for _ in range(4)] + ["ab" * 150, "x" * 300]
-    rows = [(5, None), (6, ""), (7, "x" * 99), (8, "x" * 100)]
+    rows = [(5, None), (6, ""), (7, "x" * 99), (8, "x" * 100), (9, "A line that its text says again and again, with blanks.\n" * 9)]
     for i in range(150):
         parts = []
         for _ in range(rnd.randint(0, 4)):
