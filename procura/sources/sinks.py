@@ -63,22 +63,36 @@ def current_snapshot(spark: SparkSession, base: str, schema=None) -> DataFrame |
     return reader.parquet(path)
 
 
+def _finished(fs, folder) -> str | None:
+    """The first finished attempt under ``folder``, by name."""
+    done = [st.getPath() for st in fs.listStatus(folder) if fs.exists(st.getPath().suffix("/_SUCCESS"))]
+    return min((str(p.toString()) for p in done), default=None)
+
+
 def write_once(df: DataFrame, path: str) -> bool:
-    """Write ``df`` to ``path`` unless a complete write is already there.
+    """Write ``df`` under ``path`` unless a complete write is already there.
 
     Used for per-batch outputs of streams: a replayed batch recomputes the
-    same rows, so when an earlier attempt finished (``_SUCCESS`` present)
-    nothing is written again and nothing is replaced.  Leftovers of an
-    attempt that failed before committing are ignored by readers.
+    same rows, so when an earlier attempt finished nothing is written again.
+    Every attempt has a folder of its own, so files that a failed one left
+    behind are never read; ``finished_writes`` finds the finished ones.
     """
-    spark = df.sparkSession
-    fs, p = _fs(spark, path)
-    if fs.exists(p.suffix("/_SUCCESS")):
+    fs, p = _fs(df.sparkSession, path)
+    if fs.exists(p) and _finished(fs, p):
         return False
-    df.write.mode("append").parquet(path)
+    df.write.parquet(_join(path, f"attempt={uuid.uuid4().hex}"))
     return True
 
 
+def finished_writes(spark: SparkSession, folder: str) -> dict[str, str]:
+    """For each name under ``folder`` that ``write_once`` has completed: the path to read."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return {}
+    found = {st.getPath().getName(): _finished(fs, st.getPath()) for st in fs.listStatus(p) if st.isDirectory()}
+    return {name: path for name, path in found.items() if path}
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))

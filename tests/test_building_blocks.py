@@ -126,7 +126,7 @@ def test_listing_order_and_limit(spark, sf_small):
     assert keys == sorted(keys) and len(rows) <= 5
 
 
-def test_hot_keys_split_into_rounds_match_the_ordered_walk(spark):
+def test_capacity_matches_one_by_one_decisions(spark):
     import random
 
     from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -137,15 +137,22 @@ def test_hot_keys_split_into_rounds_match_the_ordered_walk(spark):
     for key, cap in (("A", 50_000), ("B", 3_000), ("C", None), ("D", 10)):
         for i in range(400 if key != "D" else 3):
             static = "51006" if rnd.random() < 0.05 else None
-            rows.append((key, i, key + str(i), rnd.randint(0, 900), cap, static))
+            rows.append((key, i, key + str(i), rnd.randint(-90 if key == "B" else 0, 900), cap, static))
     df = spark.createDataFrame(rows, "k string, o long, id string, amount_cents long, cap_cents long, "
                                      "static_code string").withColumnRenamed("id", "command_id")
     schema = StructType([StructField("command_id", StringType()), StructField("result", StringType()),
                          StructField("used_after_cents", LongType())])
-    split = {tuple(r) for r in capacity_fold(df, ["k"], ["o"], "51008", schema, hot_key_commands=20).collect()}
-    walk = {tuple(r) for r in capacity_fold(df, ["k"], ["o"], "51008", schema, hot_key_commands=10 ** 9).collect()}
-    assert split == walk
-    assert {r for r in walk if r[1] == "51008"}
+    want, used = set(), {}
+    for key, _, command, amount, cap, static in rows:
+        fits = static is None and (cap is None or used.get(key, 0) + amount <= cap)
+        used[key] = used.get(key, 0) + (amount if fits else 0)
+        want.add((command, static or ("ACCEPTED" if fits else "51008"), used[key]))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 70)  # keys reach over batches
+    try:
+        assert {tuple(r) for r in capacity_fold(df, ["k"], ["o"], "51008", schema).collect()} == want
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {r for r in want if r[1] == "51008"}
 
 
 def test_ledger_delta_between_snapshots(spark):
