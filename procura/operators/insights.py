@@ -1,8 +1,9 @@
 """Further purchasing analyses built on the same model.
 
 Price drift per supplier and material, budget months that cross their alert
-threshold, the open order backlog and delivery lead times per supplier, and
-stock turnover per warehouse and material.
+threshold, the open order backlog, delivery lead times and open claims by age
+per supplier, the wait for inspection per warehouse, and stock turnover per
+warehouse and material.
 """
 
 from __future__ import annotations
@@ -207,3 +208,76 @@ SELECT a.warehouse_id, a.material_id, CAST(a.year AS INTEGER) AS year,
   CASE WHEN a.avg_on_hand > 0 THEN CAST(coalesce(i.issued, 0) AS DOUBLE) / CAST(a.avg_on_hand AS DOUBLE) END AS turnover
 FROM a LEFT JOIN i ON i.warehouse_id = a.warehouse_id AND i.material_id = a.material_id AND i.year = a.year
 """
+
+
+#: Day on which the age of open claims is taken.
+CLAIMS_AS_OF = "2026-12-31"
+
+
+def open_claim_ageing(spark: SparkSession, source, as_of: str = CLAIMS_AS_OF) -> DataFrame:
+    """Each supplier's open and submitted claims by age, with the share of its claimed money settled so far.
+
+    Claim elements are summed per claim first, which counts a claim's
+    settlement once; cancelled claims are left out of the share.
+    """
+    c = D.claims(extracts(spark, source))
+    worth = F.coalesce(half_up(F.col("claimed_qty") * F.col("unit_price"), 38), F.lit(0).cast("decimal(38,2)"))
+    is_open = F.coalesce(F.col("claim_status").isin("OPEN", "SUBMITTED"), F.lit(False))
+    counts = ~F.col("claim_status").eqNullSafe("CANCELLED")
+    age = F.datediff(F.lit(as_of).cast("date"), "claim_date")
+    amounts = {"amount_0_90": age <= 90, "amount_91_180": age.between(91, 180), "amount_181_365": age.between(181, 365),
+               "amount_over_365": age > 365, "amount_undated": age.isNull()}
+    per_claim = c.groupBy("supplier_id", "claim_id").agg(
+        F.bool_or(is_open).alias("is_open"), F.sum(F.when(counts, worth)).alias("worth"),
+        F.max(F.when(counts, F.col("settlement_amount"))).alias("settled"),
+        *[F.sum(F.when(is_open & when, worth)).alias(name) for name, when in amounts.items()])
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("decimal(38,2)")
+    out = per_claim.groupBy("supplier_id").agg(
+        F.bool_or("is_open").alias("any_open"), F.count(F.when(F.col("is_open"), F.col("claim_id"))).alias("open_claims"),
+        *[total(name).alias(name) for name in amounts], total("worth").alias("worth"), total("settled").alias("settled"))
+    return out.filter("any_open").select(
+        "supplier_id", "open_claims", *amounts,
+        F.when(F.col("worth") != 0, F.col("settled").cast("double") / F.col("worth").cast("double")).alias("settled_share"))
+
+
+OPEN_CLAIM_AGEING_SQL = f"""
+WITH c AS (SELECT supplier_id, claim_id, settlement_amount, coalesce(claim_status, '') AS st,
+             date_diff('day', claim_date, DATE '{CLAIMS_AS_OF}') AS age,
+             coalesce(CAST(round(claimed_qty * unit_price, 2) AS DECIMAL(38,2)), 0) AS worth FROM {S.CLAIMS} x),
+s AS (SELECT supplier_id, sum(m) AS settled FROM
+        (SELECT supplier_id, claim_id, max(settlement_amount) AS m FROM c WHERE st <> 'CANCELLED' GROUP BY 1, 2) y GROUP BY 1),
+w AS (SELECT supplier_id, sum(worth) AS worth FROM c WHERE st <> 'CANCELLED' GROUP BY 1),
+o AS (SELECT supplier_id, count(DISTINCT claim_id) AS open_claims,
+        coalesce(sum(worth) FILTER (age <= 90), 0) AS amount_0_90,
+        coalesce(sum(worth) FILTER (age BETWEEN 91 AND 180), 0) AS amount_91_180,
+        coalesce(sum(worth) FILTER (age BETWEEN 181 AND 365), 0) AS amount_181_365,
+        coalesce(sum(worth) FILTER (age > 365), 0) AS amount_over_365,
+        coalesce(sum(worth) FILTER (age IS NULL), 0) AS amount_undated
+      FROM c WHERE st IN ('OPEN', 'SUBMITTED') GROUP BY 1)
+SELECT o.*, CASE WHEN w.worth <> 0 THEN CAST(coalesce(s.settled, 0) AS DOUBLE) / CAST(w.worth AS DOUBLE) END AS settled_share
+FROM o LEFT JOIN w ON w.supplier_id IS NOT DISTINCT FROM o.supplier_id LEFT JOIN s ON s.supplier_id IS NOT DISTINCT FROM o.supplier_id
+"""
+
+
+def receipt_to_inspection_delay(spark: SparkSession, source) -> DataFrame:
+    """Days from goods receipt to first inspection per warehouse, and the receipts still waiting."""
+    t = extracts(spark, source)
+    first = (t.raw("quality_inspections").filter(F.col("receipt_id").isNotNull()).groupBy("receipt_id")
+             .agg(F.min("inspection_date").alias("first_date"), F.lit(True).alias("inspected")))
+    r = D.receipts(t).select("receipt_id", "received_warehouse_id", "receipt_date").join(first, "receipt_id", "left")
+    delay, waits = F.datediff("first_date", "receipt_date"), F.col("inspected").isNull()
+    return r.groupBy(F.col("received_warehouse_id").alias("warehouse_id")).agg(
+        F.count(F.lit(1)).alias("receipts"), F.count(F.when(waits, 1)).alias("not_inspected"),
+        F.avg(delay).alias("avg_delay_days"), F.max(delay).alias("max_delay_days"),
+        F.min(F.when(waits, F.col("receipt_date"))).alias("oldest_waiting"))
+
+
+RECEIPT_TO_INSPECTION_DELAY_SQL = f"""
+WITH f AS (SELECT receipt_id, min(inspection_date) AS first_date FROM quality_inspections GROUP BY 1)
+SELECT r.received_warehouse_id AS warehouse_id, count(*) AS receipts,
+  count(*) FILTER (f.receipt_id IS NULL) AS not_inspected,
+  avg(date_diff('day', r.receipt_date, f.first_date)) AS avg_delay_days,
+  CAST(max(date_diff('day', r.receipt_date, f.first_date)) AS INTEGER) AS max_delay_days,
+  min(r.receipt_date) FILTER (f.receipt_id IS NULL) AS oldest_waiting
+FROM {S.DISTINCT_RECEIPTS} r LEFT JOIN f ON f.receipt_id = r.receipt_id GROUP BY 1
+"""

@@ -108,6 +108,30 @@ def test_new_orders_get_fresh_ids(spark, sf_small):
     assert len({r.order_item_id for r in items}) == len(items)
 
 
+def test_accepted_offers_source_request_lines_and_leave_audits(spark, sf_small):
+    t = C.extracts(spark, sf_small)
+    batch = C.approve_offers(t)
+    accepted = {r.offer_id for r in batch.results.filter("result = 'ACCEPTED'").collect()}
+    offered = {}
+    for o in t.raw("purchase_offers").collect():
+        for line in o.lines if o.offer_id in accepted else []:
+            offered[line.request_item_id] = max(offered.get(line.request_item_id, 0), line.offered_qty or 0)
+    asked = {line.request_item_id: line.approved_qty for r in t.raw("purchase_requests").collect() for line in r.lines}
+    want = {i: None if asked[i] is None else max(asked[i], q) for i, q in offered.items() if i in asked}
+    got = batch.changes["purchase_request_item_status"].collect()
+    assert want and {r.request_item_id: r.approved_qty for r in got} == want and len(got) == len(want)
+    entries = {(r.budget_transaction_id, f"COMMITMENT:{r.amount}") for r in batch.changes["budget_transactions"].collect()}
+    assert {(r.record_id, r.new_value) for r in batch.changes["audit_log"].collect()} == entries
+
+
+def test_claims_have_a_line_for_each_accepted_command(spark, sf_small):
+    batch = C.vendor_claims(C.extracts(spark, sf_small))
+    lines = batch.changes["vendor_claim_items"].collect()
+    accepted = batch.results.filter("result = 'ACCEPTED'").select("claim_item_id").collect()
+    assert sorted(r.claim_item_id for r in lines) == sorted(r.claim_item_id for r in accepted)
+    assert {r.claim_id for r in lines} == {r.claim_id for r in batch.changes["vendor_claims"].collect()}
+
+
 def test_change_writers(spark, sf_small, scratch_dir):
     from procura.operators import changes
     out = os.path.join(scratch_dir, "out")
