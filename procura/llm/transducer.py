@@ -19,7 +19,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -114,11 +113,12 @@ class Transducer:
         return [i for part in reversed(ids) for i in part]
 
 
-@lru_cache(maxsize=1)
-def _encoder(model) -> ColumnEncoder:
-    """An encoder for a broadcast model; a Python worker's next tasks go on with the words it has met."""
-    transducer = Transducer(model.value)
-    return ColumnEncoder(lambda words: [transducer(w) for w in words])
+def _encoder(model: dict) -> ColumnEncoder:
+    """The model's encoder, kept with it: a Python worker's next tasks go on with the words it has met."""
+    if "encoder" not in model:
+        transducer = Transducer(model)
+        model["encoder"] = ColumnEncoder(lambda words: [transducer(w) for w in words])
+    return model["encoder"]
 
 
 def decode(model: dict, ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,7 +142,7 @@ def decode(model: dict, ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray,
 def _encoded(model):
     """A task's function: each text's ids, and the checksum of what they decode to."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(model)
+        encode = _encoder(model.value)
         for batch in slices(batches, "text"):
             text = batch.column("text")
             ids, first = encode(pc.if_else(pc.equal(text, ""), "", pc.binary_join_element_wise("", text, " ")))
