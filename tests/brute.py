@@ -146,7 +146,7 @@ def record_delivery(folder: str) -> dict:
     for _, _, item, order_id, l in cmds:
         oi = l["order_item_id"]
         acc = l["accepted_qty"]
-        cur_val = so_far.get(oi, Decimal(0)) if oi in line_order else None
+        cur_val = so_far.get(oi, Decimal(0)) if line_order.get(oi) == order_id else None
         if l["accepted_qty"] is None or l["rejected_qty"] is None or l["received_qty"] is None or \
                 l["accepted_qty"] + l["rejected_qty"] != l["received_qty"]:
             out[item] = ("51006", cur_val)

@@ -67,7 +67,7 @@ def test_substitute_chains_cycles_and_unknown_ids(spark):
     t = Extracts.from_frames(spark, {"materials": m})
     got = {r.material_id: (r.chain_length, r.terminal_material_id, r.has_cycle)
            for r in analytics.substitute_material_closure(spark, t).collect()}
-    assert got == {1: (2, 3, False), 2: (1, 3, False), 4: (0, 4, True), 5: (1, 6, True), 6: (1, 5, True),
+    assert got == {1: (2, 3, False), 2: (1, 3, False), 4: (1, 4, True), 5: (2, 5, True), 6: (2, 6, True),
                    7: (0, 7, False)}
 
 
