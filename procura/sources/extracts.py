@@ -36,6 +36,10 @@ class Extracts:
         """Wrap frames already in memory; missing tables read as empty."""
         return cls(spark, None, frames)
 
+    def replacing(self, **frames: DataFrame) -> "Extracts":
+        """The same extracts with other frames in place of the named tables."""
+        return Extracts(self.spark, self.base, self._frames | frames)
+
     def path(self, name: str) -> str:
         if self.base is None:
             raise ValueError(f"table {name} has no folder to read from")

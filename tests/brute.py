@@ -101,11 +101,11 @@ def _cents(x: Decimal) -> Decimal:
     return x.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
 
 
-def approve_offer(folder: str) -> dict:
+def approve_offer(folder: str, takes_part=lambda offer: True) -> dict:
     reqs = {r["request_id"]: r for r in rows(folder, "purchase_requests")}
     emp = employees(folder)
     budgets = {(b["department_name"], b["budget_year"], b["budget_month"]): b for b in rows(folder, "department_budgets")}
-    offers = [o for o in distinct(rows(folder, "purchase_offers"), ["offer_id"]) if o["offer_status"] == "ACCEPTED"]
+    offers = [o for o in distinct(rows(folder, "purchase_offers"), ["offer_id"]) if o["offer_status"] == "ACCEPTED" and takes_part(o)]
     offers.sort(key=lambda o: (o["offer_date"], o["offer_id"]))
     used: dict = {}
     out = {}
@@ -128,7 +128,7 @@ def approve_offer(folder: str) -> dict:
     return out
 
 
-def record_delivery(folder: str) -> dict:
+def record_delivery(folder: str, takes_part=lambda line: True) -> dict:
     cur = current_orders(folder)
     line_order = {}
     ordered = {}
@@ -139,7 +139,8 @@ def record_delivery(folder: str) -> dict:
     cmds = []
     for r in distinct(rows(folder, "goods_receipts"), ["receipt_id"]):
         for l in r["lines"]:
-            cmds.append((r["receipt_date"], r["receipt_id"], l["receipt_item_id"], r["order_id"], l))
+            if takes_part(l):
+                cmds.append((r["receipt_date"], r["receipt_id"], l["receipt_item_id"], r["order_id"], l))
     cmds.sort(key=lambda c: c[:3])
     so_far: dict = {}
     out = {}
@@ -160,7 +161,7 @@ def record_delivery(folder: str) -> dict:
     return out
 
 
-def record_inspection(folder: str) -> dict:
+def record_inspection(folder: str, takes_part=lambda line: True) -> dict:
     line_receipt, received = {}, {}
     for r in distinct(rows(folder, "goods_receipts"), ["receipt_id"]):
         for l in r["lines"]:
@@ -169,7 +170,8 @@ def record_inspection(folder: str) -> dict:
     cmds = []
     for i in rows(folder, "quality_inspections"):
         for l in i["lines"]:
-            cmds.append((i["inspection_date"], i["inspection_id"], l["inspection_item_id"], i["receipt_id"], l))
+            if takes_part(l):
+                cmds.append((i["inspection_date"], i["inspection_id"], l["inspection_item_id"], i["receipt_id"], l))
     cmds.sort(key=lambda c: c[:3])
     so_far: dict = {}
     out = {}
@@ -189,6 +191,43 @@ def record_inspection(folder: str) -> dict:
     return out
 
 
+def purchase_flow(folder: str) -> dict:
+    """What became of every line of an accepted request, each step acting on what the one before accepted."""
+    def accepted(outcomes):
+        return {i for i, outcome in outcomes.items() if outcome[0] == "ACCEPTED"}
+    requests = accepted(create_request(folder))
+    offers = accepted(approve_offer(folder, lambda o: o["request_id"] in requests))
+    out = {l["request_item_id"]: [r["request_id"], "OPEN", Decimal(0), Decimal(0), Decimal(0), Decimal(0)]
+           for r in rows(folder, "purchase_requests") if r["request_id"] in requests for l in r["lines"]}
+    quoted = set()
+    for o in rows(folder, "purchase_offers"):
+        for l in o["lines"] if o["offer_id"] in offers else []:
+            if l["item_status"] in ("QUOTED", "AWARDED"):
+                quoted.add(l["offer_item_id"])
+            if l["request_item_id"] in out:
+                line = out[l["request_item_id"]]
+                line[1], line[2] = "SOURCED", max(line[2], l["offered_qty"] or Decimal(0))
+    asked = {l["order_item_id"]: l["request_item_id"] for o in current_orders(folder).values() for l in o["lines"]
+             if l["offer_item_id"] in quoted}
+    deliveries = accepted(record_delivery(folder, lambda l: l["order_item_id"] in asked))
+    delivered = {l["receipt_item_id"]: (asked[l["order_item_id"]], l["accepted_qty"])
+                 for r in rows(folder, "goods_receipts") for l in r["lines"] if l["receipt_item_id"] in deliveries}
+    for item, qty in delivered.values():
+        if item in out:
+            out[item][3] += qty
+    inspected = accepted(record_inspection(folder, lambda l: l["receipt_item_id"] in delivered))
+    for i in rows(folder, "quality_inspections"):
+        for l in i["lines"]:
+            if l["inspection_item_id"] in inspected and delivered[l["receipt_item_id"]][0] in out:
+                line = out[delivered[l["receipt_item_id"]][0]]
+                bad = (l["rejected_qty"] or Decimal(0)) + (l["quarantine_qty"] or Decimal(0))
+                line[4] += bad
+                for c in l["claims"] or []:
+                    if c["claimed_qty"] is not None and 0 < c["claimed_qty"] <= bad:
+                        line[5] += _cents(c["claimed_qty"] * (c["unit_price"] or Decimal(0)))
+    return {i: tuple(line) for i, line in out.items()}
+
+
 def stock_guard(folder: str) -> dict:
     opening: dict = {}
     for m in rows(folder, "materials"):

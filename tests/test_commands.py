@@ -7,8 +7,12 @@ from decimal import Decimal
 
 import pytest
 
+from pyspark.sql import functions as F
+
 import brute
 from procura.operators import commands as C
+from procura.operators import flow
+from procura.plans.stock import opening_balances
 
 FOLDERS = ["sf_small", "odd_dir"]
 
@@ -55,6 +59,26 @@ def test_record_inspection(spark, request, folder_fixture):
     assert got == brute.record_inspection(folder)
 
 
+@pytest.mark.parametrize("folder_fixture", FOLDERS)
+def test_purchase_flow(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    got = {r[0]: tuple(r[1:]) for r in flow.purchase_flow_outcome(spark, folder).collect()}
+    want = brute.purchase_flow(folder)
+    assert got == want and any(line[3] > 0 for line in want.values())
+
+
+def test_purchase_flow_writes_every_step(spark, sf_small, scratch_dir):
+    t = C.extracts(spark, sf_small)
+    written = flow.write_purchase_flow(flow.purchase_flow(t), scratch_dir)
+    assert set(written) == {"requests", "approvals", "offers", "deliveries", "inspections", "claims"}
+    read = lambda step, name: spark.read.parquet(written[step][name])
+    moved = {(r.warehouse_id, r.material_id): r.q for r in read("deliveries", "stock_moves").filter("material_id is not null")
+             .groupBy("warehouse_id", "material_id").agg(F.sum("quantity").alias("q")).collect()}
+    before = {(r.warehouse_id, r.material_id): r.on_hand or 0 for r in opening_balances(t).collect()}
+    after = {(r.warehouse_id, r.material_id): r.on_hand for r in read("deliveries", "inventory_balances").collect()}
+    assert moved and after == {pair: before.get(pair, 0) + q for pair, q in moved.items()}
+
+
 def test_fold_is_independent_of_partitioning(spark, sf_small):
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
