@@ -18,7 +18,7 @@ from procura.functions.columns import MOVE_TYPES
 from procura.plans import documents as D
 from procura.plans import sql_fragments as S
 from procura.plans.stock import opening_balances
-from procura.sources.extracts import extracts
+from procura.sources.extracts import Extracts, extracts
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -166,76 +166,80 @@ UNION ALL SELECT 'TRANSACTION', transaction_no, count(DISTINCT transaction_id) F
 
 # --------------------------------------------------------- foreign keys
 
-def _refs(df: DataFrame, refs: list[tuple[str, str, Column]]) -> DataFrame:
-    """(fk_name, parent, ref) rows of one child frame, one scan for all its foreign keys."""
-    arr = F.array(*[F.struct(F.lit(name).alias("fk_name"), F.lit(parent).alias("parent"),
-                             col.cast("long").alias("ref")) for name, parent, col in refs])
-    return df.select(F.explode(arr).alias("r")).select("r.*").filter(F.col("ref").isNotNull())
+#: The id column that each kind of record is known by.
+RECORD_KEYS = {
+    "partner": "partners.partner_id",
+    "warehouse": "warehouses.warehouse_id",
+    "material": "materials.material_id",
+    "budget": "department_budgets.budget_id",
+    "request": "purchase_requests.request_id",
+    "request_item": "purchase_requests.lines.request_item_id",
+    "offer_item": "purchase_offers.lines.offer_item_id",
+    "order": "purchase_orders.order_id",
+    "order_item": "purchase_orders.lines.order_item_id",
+    "receipt": "goods_receipts.receipt_id",
+    "receipt_item": "goods_receipts.lines.receipt_item_id",
+}
+
+#: References and the kind of record each one names; approval steps name theirs in ``target_table``.
+FOREIGN_KEYS = {
+    "purchase_requests.requested_by": "partner",
+    "purchase_requests.warehouse_id": "warehouse",
+    "purchase_requests.lines.material_id": "material",
+    "purchase_offers.request_id": "request",
+    "purchase_offers.supplier_id": "partner",
+    "purchase_offers.lines.request_item_id": "request_item",
+    "purchase_orders.supplier_id": "partner",
+    "purchase_orders.lines.offer_item_id": "offer_item",
+    "goods_receipts.order_id": "order",
+    "goods_receipts.lines.order_item_id": "order_item",
+    "quality_inspections.receipt_id": "receipt",
+    "quality_inspections.lines.receipt_item_id": "receipt_item",
+    "approval_steps.target_record_id": None,
+    "budget_transactions.budget_id": "budget",
+    "budget_transactions.related_order_id": "order",
+    "stock_moves.material_id": "material",
+    "stock_moves.warehouse_id": "warehouse",
+    "materials.spec.substitute_material_id": "material",
+}
+
+
+def _keys_and_references(t: Extracts, table: str) -> DataFrame:
+    """One row per id a table holds, from a single scan: (kind of record, id, foreign key), the last null for its own keys."""
+    named = (F.when(F.col("target_table") == "PURCHASE_REQUEST", "request")
+             .when(F.col("target_table") == "PURCHASE_ORDER", "order").otherwise("none"))
+    columns = [(path, F.lit(kind), F.lit(None).cast("string")) for kind, path in RECORD_KEYS.items()]
+    columns += [(path, F.lit(kind) if kind else named, F.lit(path)) for path, kind in FOREIGN_KEYS.items()]
+    columns = [(path.split(".", 1)[1], kind, name) for path, kind, name in columns if path.split(".")[0] == table]
+
+    def entry(value, kind, name):
+        return F.struct(kind.alias("parent"), value.cast("long").alias("ref"), name.alias("fk_name"))
+
+    def entries(values, kind, name):
+        return F.transform(values, lambda value: entry(value, kind, name))
+    own = [entry(F.col(c), kind, name) for c, kind, name in columns if not c.startswith("lines.")]
+    # ``lines.x`` is an array of that field alone, so the scan reads no other field of the lines.
+    per_line = [F.coalesce(entries(c, kind, name), F.array()) for c, kind, name in columns if c.startswith("lines.")]
+    found = F.concat(F.array(*own), *per_line)
+    return t.raw(table).select(F.explode(found).alias("r")).select("r.*").filter(F.col("ref").isNotNull())
 
 
 def audit_foreign_keys(spark: SparkSession, source) -> DataFrame:
     """Per foreign key, how many stored references point to no parent row.
 
-    All references of all child tables become (fk_name, parent, value) rows,
-    one scan per child table; they are counted per distinct value (partial
-    aggregation collapses a value used by millions of rows) and meet the
-    union of all parent keys in a single anti join.
+    Every table is scanned once and gives its own keys and its references
+    together.  They are counted per value first (partial aggregation collapses
+    a value used by millions of rows); an id then has one row per foreign key
+    that uses it, and those without a row of its own key are dangling.
     """
     t = extracts(spark, source)
-    req, off, ords = t.raw("purchase_requests"), t.raw("purchase_offers"), t.raw("purchase_orders")
-    rec, ins = t.raw("goods_receipts"), t.raw("quality_inspections")
-    steps = t.raw("approval_steps")
-
-    def lines(df):
-        return df.select(F.explode("lines").alias("l"))
-
-    target = F.when(F.col("target_table") == "PURCHASE_REQUEST", F.lit("request"))\
-        .when(F.col("target_table") == "PURCHASE_ORDER", F.lit("order"))
-    step_refs = (steps.filter(F.col("target_record_id").isNotNull())
-                 .select(F.lit("approval_steps.target_record_id").alias("fk_name"),
-                         F.coalesce(target, F.lit("none")).alias("parent"),
-                         F.col("target_record_id").cast("long").alias("ref")))
-    refs = [
-        _refs(req, [("purchase_requests.requested_by", "partner", F.col("requested_by")),
-                    ("purchase_requests.warehouse_id", "warehouse", F.col("warehouse_id"))]),
-        _refs(lines(req), [("purchase_requests.lines.material_id", "material", F.col("l.material_id"))]),
-        _refs(off, [("purchase_offers.request_id", "request", F.col("request_id")),
-                    ("purchase_offers.supplier_id", "partner", F.col("supplier_id"))]),
-        _refs(lines(off), [("purchase_offers.lines.request_item_id", "request_item", F.col("l.request_item_id"))]),
-        _refs(ords, [("purchase_orders.supplier_id", "partner", F.col("supplier_id"))]),
-        _refs(lines(ords), [("purchase_orders.lines.offer_item_id", "offer_item", F.col("l.offer_item_id"))]),
-        _refs(rec, [("goods_receipts.order_id", "order", F.col("order_id"))]),
-        _refs(lines(rec), [("goods_receipts.lines.order_item_id", "order_item", F.col("l.order_item_id"))]),
-        _refs(ins, [("quality_inspections.receipt_id", "receipt", F.col("receipt_id"))]),
-        _refs(lines(ins), [("quality_inspections.lines.receipt_item_id", "receipt_item",
-                            F.col("l.receipt_item_id"))]),
-        step_refs,
-        _refs(t.raw("budget_transactions"), [("budget_transactions.budget_id", "budget", F.col("budget_id")),
-                                             ("budget_transactions.related_order_id", "order",
-                                              F.col("related_order_id"))]),
-        _refs(t.raw("stock_moves"), [("stock_moves.material_id", "material", F.col("material_id")),
-                                     ("stock_moves.warehouse_id", "warehouse", F.col("warehouse_id"))]),
-        _refs(t.raw("materials"), [("materials.spec.substitute_material_id", "material",
-                                    F.col("spec.substitute_material_id"))]),
-    ]
-    parents = [
-        t.raw("partners").select(F.lit("partner").alias("parent"), F.col("partner_id").alias("ref")),
-        t.raw("warehouses").select(F.lit("warehouse").alias("parent"), F.col("warehouse_id").alias("ref")),
-        t.raw("materials").select(F.lit("material").alias("parent"), F.col("material_id").alias("ref")),
-        req.select(F.lit("request").alias("parent"), F.col("request_id").alias("ref")),
-        lines(req).select(F.lit("request_item").alias("parent"), F.col("l.request_item_id").alias("ref")),
-        lines(off).select(F.lit("offer_item").alias("parent"), F.col("l.offer_item_id").alias("ref")),
-        ords.select(F.lit("order").alias("parent"), F.col("order_id").alias("ref")),
-        lines(ords).select(F.lit("order_item").alias("parent"), F.col("l.order_item_id").alias("ref")),
-        rec.select(F.lit("receipt").alias("parent"), F.col("receipt_id").alias("ref")),
-        lines(rec).select(F.lit("receipt_item").alias("parent"), F.col("l.receipt_item_id").alias("ref")),
-        t.raw("department_budgets").select(F.lit("budget").alias("parent"), F.col("budget_id").alias("ref")),
-    ]
-    per_value = (_union(refs).groupBy("fk_name", "parent", "ref").agg(F.count(F.lit(1)).alias("n")))
-    keys = _union(parents).filter(F.col("ref").isNotNull()).distinct()
-    return (per_value.join(keys, ["parent", "ref"], "left_anti")
-            .groupBy("fk_name").agg(F.sum("n").cast("bigint").alias("dangling_count"))
-            .filter(F.col("dangling_count") > 0))
+    tables = sorted({path.split(".")[0] for path in [*RECORD_KEYS.values(), *FOREIGN_KEYS]})
+    per_value = (_union([_keys_and_references(t, table) for table in tables])
+                 .groupBy("parent", "ref", "fk_name").agg(F.count(F.lit(1)).alias("n")))
+    uses = per_value.groupBy("parent", "ref").agg(
+        F.max(F.col("fk_name").isNull()).alias("known"), F.collect_list(F.struct("fk_name", "n")).alias("uses"))
+    return (uses.filter(~F.col("known")).select(F.explode("uses").alias("u"))
+            .groupBy("u.fk_name").agg(F.sum("u.n").cast("bigint").alias("dangling_count")))
 
 
 def _fk_sql(name, child_from, ref, parent_sql):

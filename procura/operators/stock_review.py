@@ -14,6 +14,7 @@ from procura.functions.columns import half_up
 from procura.plans import sql_fragments as S
 from procura.plans.stock import opening_balances, valid_moves
 from procura.sources.extracts import extracts
+from procura.sources.sinks import ensure_checkpoint_dir
 
 PAIR = ["warehouse_id", "material_id"]
 
@@ -53,7 +54,11 @@ def fifo_stock_value(spark: SparkSession, source) -> DataFrame:
               .withColumn("on_hand", F.sum("delta").over(pair).cast("decimal(38,2)"))
               .withColumn("newer", F.coalesce(F.sum("qty").over(newer), zero).cast("decimal(38,2)"))
               .filter(F.col("on_hand") > 0)
-              .withColumn("taken", _taken(F.col("on_hand"), F.col("newer"), F.col("qty"))))
+              .withColumn("taken", _taken(F.col("on_hand"), F.col("newer"), F.col("qty")))
+              .filter((F.col("taken") > 0) | F.col("day").isNull()))
+    # Used twice below; written once, it spares the moves another pass.
+    ensure_checkpoint_dir(spark)
+    walked = walked.checkpoint()
     in_part = (F.col("taken") > 0) & (F.col("taken") < F.col("qty"))
     cut = walked.filter(in_part).select(*PAIR, "day", F.col("taken").alias("wanted"))
     latest = (Window.partitionBy(*PAIR, "day").orderBy(F.desc("transaction_date"), F.desc("transaction_item_id"))
