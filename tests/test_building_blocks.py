@@ -194,3 +194,44 @@ def test_ids_over_many_partitions(spark):
     finally:
         for key in small:
             spark.conf.unset(key)
+
+
+def test_opening_stock_sheet_is_resolved_by_code(spark, scratch_dir):
+    # Made-up masters and sheet: "b" names two warehouses, "twin" two materials; lines 6 and 7 set one balance.
+    from procura.operators import loads
+    warehouses = spark.createDataFrame([(1, "A"), (2, "B"), (3, "b ")], "warehouse_id long, warehouse_code string")
+    materials = spark.createDataFrame([(10, "Bolt"), (11, "nut "), (12, "twin"), (13, "TWIN"), (14, "pin")],
+                                      "material_id long, material_code string")
+    sheet = spark.createDataFrame([
+        (1, " a", "BOLT ", Decimal("5"), None), (2, "b", "bolt", Decimal("1"), None), (3, None, "bolt", None, None),
+        (4, "A", None, None, None), (5, "A", "Twin", None, None), (6, "A", "nut", Decimal("2"), Decimal("1")),
+        (7, "a", "NUT", Decimal("3"), None), (8, "A", "pin", Decimal("-4"), Decimal("1")), (9, "z", "none", None, None)],
+        "line_id long, warehouse_code string, material_code string, on_hand decimal(18,2), reserved decimal(18,2)")
+    resolved = loads.resolve_opening_stock(sheet, materials, warehouses)
+    got = {r.line_id: (r.result, r.warehouse_id, r.material_id, int(r.on_hand), int(r.reserved)) for r in resolved.collect()}
+    assert got == {
+        1: ("LOADED", 1, 10, 5, 0), 2: ("UNKNOWN_WAREHOUSE", None, None, 1, 0), 3: ("UNKNOWN_WAREHOUSE", None, None, 0, 0),
+        4: ("UNKNOWN_MATERIAL", None, None, 0, 0), 5: ("AMBIGUOUS_MATERIAL", None, None, 0, 0),
+        6: ("DUPLICATE_BALANCE", None, None, 2, 1), 7: ("DUPLICATE_BALANCE", None, None, 3, 0),
+        8: ("LOADED", 1, 14, -4, 1), 9: ("UNKNOWN_WAREHOUSE", None, None, 0, 0)}
+    written = loads.write_opening_stock(resolved, scratch_dir)
+    assert spark.read.parquet(written["inventory_balances"]).count() == 2
+    assert {r.reason for r in spark.read.parquet(written["unresolved_lines"]).collect()} == {
+        "UNKNOWN_WAREHOUSE", "UNKNOWN_MATERIAL", "AMBIGUOUS_MATERIAL", "DUPLICATE_BALANCE"}
+
+
+def test_stock_is_valued_from_the_latest_receipts(spark):
+    # Made-up moves: 4 at 1.00 and 6 at 2.00 on one day, 3 without a cost on the next, 5 issued; 8 of 13 are left.
+    from procura.operators import stock_review
+    day = dt.datetime(2025, 3, 1, 8)
+
+    def move(i, typ, qty, cost, hours):
+        at = day + dt.timedelta(hours=hours)
+        return (i, i, None, typ, 1, 10, Decimal(qty), None if cost is None else Decimal(cost), None, None, None, 1, at, "POSTED", at)
+    moves = spark.createDataFrame([move(1, "MANUAL_RECEIPT", "4", "1.00", 0), move(2, "MANUAL_RECEIPT", "6", "2.00", 1),
+                                   move(3, "MANUAL_RECEIPT", "3", None, 24), move(4, "MANUAL_ISSUE", "5", None, 48)],
+                                  schemas.STOCK_MOVES)
+    t = Extracts.from_frames(spark, {"stock_moves": moves, "materials": _materials(spark, [(10, None, [])])})
+    r, = stock_review.fifo_stock_value(spark, t).collect()
+    assert (r.on_hand, r.stock_value, r.opening_qty, r.uncosted_qty) == (8, 10, 0, 3)
+    assert r.oldest_receipt == dt.date(2025, 3, 1)
