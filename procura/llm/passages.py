@@ -199,15 +199,15 @@ def without_repeated_passages(documents: DataFrame, window: int = 50) -> DataFra
             .mapInArrow(_kept, "doc_id long, kept string, n_words long, n_removed long"))
 
 
-def documents_without_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
+def documents_without_repeats(documents: DataFrame, window: int = 50, key: str = "doc_id") -> DataFrame:
     """``documents`` with repeated passages taken out of ``text``; rows that hold nothing else go.
 
     A text that loses nothing stays as it is, others have single blanks
-    between their words.
+    between their words.  The column ``key`` names rows and puts them in order.
     """
-    spans = (repeated_passages(documents, window).groupBy(F.col("doc_id").alias("_id"))
+    spans = (repeated_passages(documents.select(F.col(key).alias("doc_id"), "text"), window).groupBy(F.col("doc_id").alias("_id"))
              .agg(F.collect_list(F.struct("start", "end")).alias("passages")))
-    touched = documents.join(spans, F.col("doc_id") == F.col("_id"), "left")
+    touched = documents.join(spans, F.col(key) == F.col("_id"), "left")
     others = [c for c in documents.columns if c != "text"]
     kept = (touched.where("_id is not null").select(F.struct(*others).alias("row"), "text", "passages")
             .mapInArrow(_kept, f"row {documents.select(F.struct(*others)).dtypes[0][1]}, kept string, n_words long, n_removed long"))

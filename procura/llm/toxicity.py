@@ -226,12 +226,30 @@ def fit(documents: DataFrame, labels: DataFrame) -> dict:
     return model | {"regression": _regression(x, known["toxic"].to_numpy(float)) if len(known) else np.zeros(4)}
 
 
+def _score(model: dict, words: Words, doc: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(_summary(words, doc, chance) @ model["regression"], -30, 30)))
+
+
+def _under(model: dict, limit: float):
+    """A task's function: the rows whose texts score less than ``limit``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words, doc, _, chance = _tagged(model, batch.column("text"))
+            yield batch.filter(pa.array(_score(model, words, doc, chance) < limit))
+    return run
+
+
+def without_toxic(documents: DataFrame, model: dict, limit: float = 0.7) -> DataFrame:
+    """The rows of ``documents`` whose own text scores less than ``limit``, whatever their ids; all columns stay."""
+    return documents.mapInArrow(_under(model, limit), documents.schema)
+
+
 def _scores(model: dict):
     """A task's function: each document's score and its toxic words' places."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words, doc, found, chance = _tagged(model, batch.column("text"))
-            score = 1 / (1 + np.exp(-np.clip(_summary(words, doc, chance) @ model["regression"], -30, 30)))
+            score = _score(model, words, doc, chance)
             sure = chance >= 0.5
             points = np.concatenate(([0], np.cumsum((words.data & 0xC0) != 0x80)))  # code points before each byte
             base, at = points[words.offsets[:-1]][doc[sure]], found[sure]
