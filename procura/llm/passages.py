@@ -16,6 +16,10 @@ anchor agree, 64 bits each.
 Copies are settled early: of equal stretches in one batch of texts only the
 one with the smallest document id is compared further.  So a passage that a
 third of all documents share reaches its task a few times per batch at most.
+
+The edges across such a passage's borders all differ, yet have its anchors.
+Anchors with very many edges are therefore found first, and each of their edges
+is its own anchor: equal edges still meet, but in as many groups as there are edges.
 """
 
 from __future__ import annotations
@@ -31,6 +35,10 @@ from procura.llm.text import BASE, BASE_INVERSE, Words, mix, powers, slices
 
 #: Words in an anchor.
 ANCHOR = 10
+#: Edges with one anchor that a task compares together, about; beyond, each edge goes by its own hash.
+TOGETHER = 1 << 17
+#: One in so many documents is looked at to find those anchors.  They decide where edges meet, never which are equal.
+LOOKED_AT = 16
 
 _STRETCH = "anchor long, doc_id long, at int, n int, source_id long, source_at int, edges binary"
 _PATH = "doc_id long, start int, end int, source_id long, source_start int"
@@ -52,8 +60,8 @@ def _least(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (size - step)], values[size - step:]) if size > step else values
 
 
-def _stretches(window: int):
-    """A task's function: the texts' edges, as rows of neighbours with one anchor."""
+def _stretches(window: int, frequent: np.ndarray):
+    """A task's function: the texts' edges, as rows of neighbours with one anchor; edges with ``frequent`` ones are their own."""
     anchor_size = min(ANCHOR, window)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,6 +77,9 @@ def _stretches(window: int):
             if not len(inside):
                 continue
             edges, anchors, doc = edges[inside], anchors[inside], doc[inside]
+            if len(frequent):
+                own = np.isin(anchors, frequent)
+                anchors[own] = mix(edges[own] + mix(anchors[own]))
             new = np.concatenate(([True], (anchors[1:] != anchors[:-1]) | (doc[1:] != doc[:-1])))
             begin = np.flatnonzero(new)
             n = np.diff(np.append(begin, len(edges)))
@@ -82,15 +93,23 @@ def _stretches(window: int):
             first = np.empty(len(order), np.int64)
             first[order] = order[np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))]
             settled = ids[first] < ids
+            # Settled neighbours that go on in the same source are one row.
+            source, source_at = ids[first], at[first]
+            joined = np.zeros(len(n), bool)
+            joined[1:] = (settled[1:] & settled[:-1] & (owner[1:] == owner[:-1]) & (at[1:] == at[:-1] + n[:-1])
+                          & (source[1:] == source[:-1]) & (source_at[1:] == source_at[:-1] + n[:-1]))
+            heads = np.flatnonzero(~joined)
+            data = edges[np.repeat(~settled, n)]
+            n = np.add.reduceat(n, heads)
+            ids, at, anchor, settled, source, source_at = (x[heads] for x in (ids, at, anchor, settled, source, source_at))
             # What is settled goes anywhere, the rest where its anchor goes.
             key = np.where(settled, mix(ids.view(np.uint64) + at.astype(np.uint64)), anchor).view(np.int64)
             lengths = np.where(settled, 0, n) * 8
-            data = edges[np.repeat(~settled, n)]
             binary = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(
                 np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)), pa.py_buffer(data)])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(key), pa.array(ids), pa.array(at.astype(np.int32)), pa.array(n.astype(np.int32)),
-                 pa.array(ids[first]), pa.array(at[first].astype(np.int32)), binary],
+                 pa.array(source), pa.array(source_at.astype(np.int32)), binary],
                 ["anchor", "doc_id", "at", "n", "source_id", "source_at", "edges"])
     return run
 
@@ -136,17 +155,26 @@ def _paths(window: int):
     return run
 
 
+def _frequent(rows: DataFrame, window: int) -> np.ndarray:
+    """Anchors with about ``TOGETHER`` edges or more; there are at most as many as that goes into all edges."""
+    some = rows.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(LOOKED_AT)) == 0)
+    found = (some.mapInArrow(_stretches(window, np.zeros(0, np.uint64)), _STRETCH).where("length(edges) > 0")
+             .groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") >= TOGETHER // LOOKED_AT).select("anchor").collect())
+    return np.array([r["anchor"] for r in found], np.int64).view(np.uint64)
+
+
 def repeated_passages(documents: DataFrame, window: int = 50) -> DataFrame:
     """Where documents repeat ``window`` words or more of a document with a smaller id.
 
     Returns ``doc_id``, ``start``, ``end`` (words from 0, end exclusive),
     ``source_id`` and ``source_start``: the smallest document with the words
     and their place there.  Neighbouring passages overlap where their source
-    changes.  Null ids and null, empty or shorter texts take no part.
+    changes; a passage of many documents may come in pieces of ``window`` words.
+    Null ids and null, empty or shorter texts take no part.
     """
     rows = (documents.where("doc_id is not null and text is not null")
             .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")))
-    return (rows.mapInArrow(_stretches(window), _STRETCH)
+    return (rows.mapInArrow(_stretches(window, _frequent(rows, window)), _STRETCH)
             .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "at").mapInArrow(_paths(window), _PATH))
 
 

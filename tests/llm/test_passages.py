@@ -46,6 +46,17 @@ def test_an_anchor_over_many_batches(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_no_anchor_of_a_common_passage_fills_a_task(spark, monkeypatch):
+    monkeypatch.setattr(passages, "TOGETHER", 3200)
+    rnd = random.Random(8)
+    common, word = [f"w{i}" for i in range(60)], lambda: f"x{rnd.randrange(10**6)}"
+    rows = [(i, " ".join([word() for _ in range(45)] + common + [word() for _ in range(45)])) for i in range(1500)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    dealt = df.mapInArrow(passages._stretches(50, passages._frequent(df, 50)), passages._STRETCH).where("length(edges) > 0")
+    assert dealt.groupBy("anchor").sum("n").agg({"sum(n)": "max"}).first()[0] < 2 * 3200
+    assert summary(passages.without_repeated_passages(df)) == brute_force.without_repeats(rows)
+
+
 def test_sources_hold_the_same_words(spark):
     rows = dict(enumerate(made_up_texts(seed=7)))
     found = passages.repeated_passages(spark.createDataFrame(list(rows.items()), "doc_id long, text string")).collect()
