@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -61,7 +61,39 @@ def _evidence(name: str, attributes: str, outer: float) -> float:
 
 
 def blocks(page: str) -> list[tuple[str, float, tuple]]:
-    """The page's blocks as (text, evidence for content, numbers of the elements around it)."""
+    """The page's blocks as (text, evidence for content, numbers of the elements around it).
+
+    A form or an element named like boilerplate may be around the whole page;
+    then it says nothing about the text in it.
+    """
+    found, doubtful = _blocks(page, frozenset())
+    around = _around_the_page(found, doubtful) if doubtful else frozenset()
+    return _blocks(page, around)[0] if around else found
+
+
+def _around_the_page(found: list[tuple[str, float, tuple]], doubtful: dict[int, float]) -> frozenset[int]:
+    """Which ``doubtful`` elements hold most of the page's text, with nothing outside that is marked as content."""
+    sizes, first, stop = Counter(), {}, {}  # an element's blocks follow each other
+    for i, (text, _, around) in enumerate(found):
+        for e in doubtful.keys() & around:
+            sizes[e] += len(text)
+            first.setdefault(e, i)
+            stop[e] = i + 1
+    half, scores, spared = sum(len(text) for text, _, _ in found) / 2, [score for _, score, _ in found], set()
+    for e in sorted(e for e in sizes if sizes[e] > half):  # outer ones first
+        a, b = first[e], stop[e]
+        best = max(scores[:a] + scores[b:], default=0.0)
+        own = max(scores[a:b]) - doubtful[e]
+        # Plain text outside has 2 at most; it may be the content if the text inside is no better.
+        if best <= 0 or best < 3 < own - best:
+            spared.add(e)
+            scores[a:b] = [s - doubtful[e] for s in scores[a:b]]
+    return frozenset(spared)
+
+
+def _blocks(page: str, spared: frozenset[int]) -> tuple[list[tuple[str, float, tuple]], dict[int, float]]:
+    """The page's blocks, and the evidence of forms and elements named like boilerplate; that of ``spared`` ones doesn't count."""
+    doubtful: dict[int, float] = {}
     found, text, linked, size = [], [], 0, 0
     stack, serial, links, at = [("", 0.0, 0)], 0, 0, 0
 
@@ -101,11 +133,14 @@ def blocks(page: str) -> list[tuple[str, float, tuple]]:
             if stack[-1][0] == name and name in ("p", "li", "dt", "dd", "td", "th", "tr", "option"):
                 stack.pop()
             serial += 1
-            stack.append((name, stack[-1][1] + _evidence(name, m[4], stack[-1][1]), serial))
+            own = _evidence(name, m[4], stack[-1][1])
+            if own < 0 and (name == "form" or name not in ELEMENTS) and not HIDDEN.search(m[4]):
+                doubtful[serial] = own
+            stack.append((name, stack[-1][1] + (0.0 if serial in spared else own), serial))
     text.append(page[at:])
     size += len(page) - at
     close()
-    return found
+    return found, doubtful
 
 
 def minimum_cut(surplus: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:

@@ -30,6 +30,21 @@ def test_article_among_boilerplate():
     assert pages.main_text("<div><p>A plain page without any landmark, but with a sentence.</p></div>").startswith("A plain page")
 
 
+def test_wrappers_around_the_whole_page():
+    story = "<article><header><h1>A title</h1></header><p>The story has a sentence.</p><p>And another one.</p></article>"
+    rest = "<nav><a href=/>Home</a></nav>{}<aside>More</aside><footer>(c)</footer>"
+    want = "A title\n\nThe story has a sentence.\n\nAnd another one."
+    for before, after in (("<form id=aspnetForm>", "</form>"), ("<div class='has-sidebar'>", "</div>"), ("<div class='no-sidebar'>", "</div>"),
+                          ("<form><div class='has-sidebar'>", "</div></form>"), ("<p>Welcome.</p><form class='search'>", "</form>")):
+        got = pages.main_text(f"<body>{before}{rest.format(story)}{after}</body>")
+        assert got.removeprefix("Welcome.\n\n") == want, before
+    assert pages.main_text("<form><div><p>A plain page in a form, with a long sentence.</p></div></form>").startswith("A plain page")
+    # Comments stay out, also if they are longer than the story and articles themselves.
+    comments = "<div id='comments'>" + "<article class='comment-body'><p>I disagree with all of this, in many words.</p></article>" * 9 + "</div>"
+    for page in (story + comments, f"<form>{story}{comments}</form>", f"<div class='has-sidebar'>{story}{comments}</div>"):
+        assert pages.main_text(f"<body>{page}</body>") == want
+
+
 def test_long_and_broken_pages_take_linear_time():
     start = time.process_time()
     for page in ("<p>" * 50_000, "<div>x" * 3000, '<a "' * 20_000, "<!--" * 20_000, "<article>" + "<p>word</p>" * 20_000):
