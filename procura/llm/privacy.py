@@ -15,13 +15,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Countries by the length of their account numbers (ISO 13616).
+COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST", 26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+_NUMBERS = "|".join(rf"(?:{c})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, c in COUNTRIES.items())
 #: Patterns by kind, in the order in which spans that start together are listed.
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
+    # Group 1 is the number.  The match is its first four characters, so another number may start right behind them.
+    "iban": rf"(?<![A-Za-z0-9])(?=({_NUMBERS}|(?!{'|'.join(COUNTRIES.values())})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{11,30}}(?![A-Za-z0-9])))[A-Z0-9]{{4}}",
     "secret": r"(?i)\b(?:token|secret|password|passwd|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"'][^\"'\s]{8,200}[\"']",
 }
 #: A pattern that any text with a match of the kind matches too, and that is quick to test.
@@ -89,7 +97,7 @@ def _hinted(kind: str, before: Column) -> Column:
 
 def _spans(kind: str, rank: int, text: Column) -> Column:
     """The confirmed matches of one kind, with their places and scores."""
-    found = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
+    found = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(1 if kind == "iban" else 0))
     pairs = F.zip_with(F.split(text, PATTERNS[kind], -1), found,
                        lambda before, word: F.struct(before.alias("before"), word.alias("word")))
     none = F.array().cast(_SPANS)
@@ -103,11 +111,12 @@ def _spans(kind: str, rank: int, text: Column) -> Column:
     def step(a: Column, x: Column) -> Column:
         begin = a["at"] + F.length(x["before"])
         end = begin + F.length(x["word"])
+        after = begin + 4 if kind == "iban" else end
         span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"),
                         _hinted(kind, x["before"]).alias("score"))
         return (F.when(x["word"].isNull(), a)
-                .when(_confirmed(kind, x["word"]), state(end, a["blocks"], F.concat(a["last"], F.array(span).cast(_SPANS))))
-                .otherwise(F.struct(end.alias("at"), a["blocks"].alias("blocks"), a["last"].alias("last"))))
+                .when(_confirmed(kind, x["word"]), state(after, a["blocks"], F.concat(a["last"], F.array(span).cast(_SPANS))))
+                .otherwise(F.struct(after.alias("at"), a["blocks"].alias("blocks"), a["last"].alias("last"))))
 
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{_SPANS}>").alias("blocks"), none.alias("last"))
     spans = F.aggregate(pairs, start, step, lambda a: F.concat(F.flatten(a["blocks"]), a["last"]))

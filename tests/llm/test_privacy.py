@@ -41,6 +41,16 @@ def test_checksums_and_redaction(spark):
     assert max(scores[1]) == 1.0 and scores[3][1] < 0.9
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    gb, de = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"
+    texts = {f"{gb} BIC NWBKGB2L": [gb], f"{de} 2024-05-01": [de], f"{de} EUR 100": [de], f"{de}EUR": [de], f"{gb} {de} {gb}": [gb, de, gb],
+             f"REF AT12 3456 {de}": [de], f"XX12 3456 {gb} X": [gb], f"a{de}": [], "DE89 3704": [], f"é😀 {de}, {gb}.": [de, gb]}
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in privacy.personal_data(df).collect():
+        text, want = list(texts.items())[r.doc_id]
+        assert [text[x.start:x.end] for x in r.found if x.kind == "iban"] == want, text
+
+
 def test_summary_of_the_tables(spark, odd_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect()}
     got = privacy.personal_data_summary(spark, odd_dir)
