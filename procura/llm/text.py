@@ -101,7 +101,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
 
 
 class Words:
-    """The words of all texts in a column: runs of bytes that are no blank, or of letters only.
+    """The words of all texts in a column: runs of bytes that are no blank, or of letters only, or of letters and digits.
 
     Letters are A-Z, a-z and everything beyond ASCII.
 
@@ -109,12 +109,12 @@ class Words:
     number of each text's first word (one more at the end).
     """
 
-    def __init__(self, column: pa.Array, letters: bool = False):
+    def __init__(self, column: pa.Array, letters: bool = False, digits: bool = False):
         self.data, self.offsets = text_arrays(column)
         inside = np.ones(256, bool)
         inside[list(SPACE_BYTES)] = False
-        if letters:
-            inside[:128] = [chr(i).isalpha() for i in range(128)]
+        if letters or digits:
+            inside[:128] = [chr(i).isalpha() or digits and chr(i).isdigit() for i in range(128)]
         inside = inside[self.data]
         n, bounds = len(self.data), self.offsets
         begins = inside.copy()
