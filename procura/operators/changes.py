@@ -307,7 +307,7 @@ def audit_log(t: Extracts) -> DataFrame:
 
 # ------------------------------------------------------- status roll-ups
 
-def _rollup_status(accepted, non_accepted, all_good: str):
+def rollup_status(accepted, non_accepted, all_good: str):
     return (F.when((accepted == 0) & (non_accepted > 0), F.lit("REJECTED"))
             .when(non_accepted > 0, F.lit("PARTIAL")).otherwise(F.lit(all_good)))
 
@@ -335,10 +335,10 @@ def inspection_statuses(t: Extracts) -> DataFrame:
         stored = D.receipts(t).select("receipt_id", F.col("receipt_status").alias("stored_receipt_status"))
         return (per.join(rec, "receipt_id", "left").join(stored, "receipt_id", "left")
                 .select("inspection_id",
-                        F.when(F.col("n_lines") > 0, _rollup_status(F.col("acc"), F.col("non"), "ACCEPTED"))
+                        F.when(F.col("n_lines") > 0, rollup_status(F.col("acc"), F.col("non"), "ACCEPTED"))
                         .otherwise(F.col("inspection_status")).alias("inspection_status"),
                         "receipt_id",
-                        F.when(F.col("r_acc").isNotNull(), _rollup_status(F.col("r_acc"), F.col("r_non"), "POSTED"))
+                        F.when(F.col("r_acc").isNotNull(), rollup_status(F.col("r_acc"), F.col("r_non"), "POSTED"))
                         .otherwise(F.col("stored_receipt_status")).alias("receipt_status")))
     return t.memo("inspection_statuses", build)
 
@@ -399,24 +399,27 @@ def inventory_delta_outcomes(t: Extracts) -> DataFrame:
     join, so the join sees unique keys on both sides however hot a material
     is in the move stream.
     """
-    def build():
-        d = net_deltas(t).filter(F.col("qty_delta") != 0)
-        b = opening_balances(t).select("warehouse_id", "material_id", F.col("on_hand").alias("open_on_hand"),
-                                       F.col("reserved").alias("open_reserved"), F.lit(True).alias("has_balance"))
-        j = d.join(b, ["warehouse_id", "material_id"], "left")
-        new_on_hand = money(F.col("open_on_hand") + F.col("qty_delta"))
-        breaks = (new_on_hand < 0) | (F.col("open_reserved") > new_on_hand)
-        outcome = (F.when(F.col("has_balance").isNull(),
-                          F.when(F.col("qty_delta") > 0, F.lit("INSERTED")).otherwise(F.lit("51001")))
-                   .when(breaks, F.lit("51002")).otherwise(F.lit("UPDATED")))
-        on_hand = (F.when(F.col("has_balance").isNull(),
-                          F.when(F.col("qty_delta") > 0, F.col("qty_delta")))
-                   .when(breaks, F.col("open_on_hand")).otherwise(new_on_hand))
-        reserved = F.when(F.col("has_balance").isNull(),
-                          F.when(F.col("qty_delta") > 0, F.lit(0).cast("decimal(18,2)"))).otherwise(F.col("open_reserved"))
-        return j.select("warehouse_id", "material_id", "qty_delta", money(on_hand).alias("on_hand"),
-                        money(reserved).alias("reserved"), outcome.alias("outcome"))
-    return t.memo("inventory_delta_outcomes", build)
+    return t.memo("inventory_delta_outcomes", lambda: delta_outcomes(net_deltas(t), opening_balances(t)))
+
+
+def delta_outcomes(deltas: DataFrame, balances: DataFrame) -> DataFrame:
+    """Net deltas (warehouse_id, material_id, qty_delta) applied to stored balances, one per pair, with the stock rules."""
+    d = deltas.filter(F.col("qty_delta") != 0)
+    b = balances.select("warehouse_id", "material_id", F.col("on_hand").alias("open_on_hand"),
+                        F.col("reserved").alias("open_reserved"), F.lit(True).alias("has_balance"))
+    j = d.join(b, ["warehouse_id", "material_id"], "left")
+    new_on_hand = money(F.col("open_on_hand") + F.col("qty_delta"))
+    breaks = (new_on_hand < 0) | (F.col("open_reserved") > new_on_hand)
+    outcome = (F.when(F.col("has_balance").isNull(),
+                      F.when(F.col("qty_delta") > 0, F.lit("INSERTED")).otherwise(F.lit("51001")))
+               .when(breaks, F.lit("51002")).otherwise(F.lit("UPDATED")))
+    on_hand = (F.when(F.col("has_balance").isNull(),
+                      F.when(F.col("qty_delta") > 0, F.col("qty_delta")))
+               .when(breaks, F.col("open_on_hand")).otherwise(new_on_hand))
+    reserved = F.when(F.col("has_balance").isNull(),
+                      F.when(F.col("qty_delta") > 0, F.lit(0).cast("decimal(18,2)"))).otherwise(F.col("open_reserved"))
+    return j.select("warehouse_id", "material_id", "qty_delta", money(on_hand).alias("on_hand"),
+                    money(reserved).alias("reserved"), outcome.alias("outcome"))
 
 
 def ledger_delta(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -448,16 +451,31 @@ def apply_inventory_delta(spark: SparkSession, source) -> DataFrame:
 
 def balances_after_moves(t: Extracts) -> DataFrame:
     """The full new balance table: touched pairs updated or inserted, the rest unchanged."""
-    def build():
-        out = inventory_delta_outcomes(t).filter(F.col("outcome").isin("INSERTED", "UPDATED")).select(
-            "warehouse_id", "material_id", F.col("on_hand").alias("new_on_hand"),
-            F.col("reserved").alias("new_reserved"))
-        b = opening_balances(t)
-        return (b.join(out, ["warehouse_id", "material_id"], "full")
-                .select("warehouse_id", "material_id",
-                        F.coalesce("new_on_hand", "on_hand").alias("on_hand"),
-                        F.coalesce("new_reserved", "reserved").alias("reserved")))
-    return t.memo("balances_after_moves", build)
+    return t.memo("balances_after_moves", lambda: _renewed_balances(opening_balances(t), inventory_delta_outcomes(t)))
+
+
+def _renewed_balances(balances: DataFrame, outcomes: DataFrame) -> DataFrame:
+    out = outcomes.filter(F.col("outcome").isin("INSERTED", "UPDATED")).select(
+        "warehouse_id", "material_id", F.col("on_hand").alias("new_on_hand"), F.col("reserved").alias("new_reserved"))
+    return (balances.join(out, ["warehouse_id", "material_id"], "full")
+            .select("warehouse_id", "material_id", F.coalesce("new_on_hand", "on_hand").alias("on_hand"),
+                    F.coalesce("new_reserved", "reserved").alias("reserved")))
+
+
+BALANCE_TABLE = "warehouse_id long, material_id long, on_hand decimal(18,2), reserved decimal(18,2)"
+
+
+def update_balance_table(spark: SparkSession, moves: DataFrame, table_dir: str) -> str:
+    """Apply new stock moves to the balance table under ``table_dir``; only their warehouses are read and rewritten.
+
+    ``moves`` has warehouse_id, material_id, type_code and quantity.  The table
+    lies in partitions by warehouse (``replace_partitions``).
+    """
+    from procura.sources.sinks import current_partitions, replace_partitions
+    deltas = ledger_delta(moves.limit(0), moves)
+    touched = deltas.select("warehouse_id").distinct()
+    balances = current_partitions(spark, table_dir, ["warehouse_id"], BALANCE_TABLE, touched)
+    return replace_partitions(_renewed_balances(balances, delta_outcomes(deltas, balances)), table_dir, ["warehouse_id"], touched)
 
 
 def inventory_rejects(t: Extracts) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from procura.functions.columns import money
 from procura.operators import commands as C
+from procura.operators.approval_rules import existing_documents
 from procura.plans import documents as D
 from procura.sources.extracts import Extracts
 from procura.sources.sinks import ensure_checkpoint_dir, publish_snapshot
@@ -84,13 +85,6 @@ def stored_progress(t: Extracts) -> Progress:
         found.select("inspection_item_id"))
 
 
-def _existing_documents(t: Extracts) -> DataFrame:
-    def ids(table, name, key):
-        return t.raw(table).select(F.lit(name).alias("target_table"), F.col(key).alias("target_record_id"))
-    return t.memo("existing_documents", lambda: ids("purchase_requests", "PURCHASE_REQUEST", "request_id").unionByName(
-        ids("purchase_orders", "PURCHASE_ORDER", "order_id")).distinct())
-
-
 def _summed(totals: DataFrame, more: DataFrame, key: str, value: str) -> DataFrame:
     return totals.unionByName(more.select(key, value)).groupBy(key).agg(money(F.sum(value)).alias(value))
 
@@ -101,7 +95,7 @@ def _answered(t: Extracts, asked: dict[str, DataFrame], before: Progress) -> tup
     steps = (t.raw("approval_steps").join(before.steps.withColumnRenamed("approval_status", "stored"), "approval_id", "left")
              .join(asked["DECISION"].withColumn("_asked", F.lit(True)), "approval_id", "left")
              .withColumn("decision", F.when(F.col("_asked"), F.coalesce("approval_status", F.lit("")))))
-    decisions = C.settle_decisions(t, steps, _existing_documents(t)).checkpoint()
+    decisions = C.settle_decisions(t, steps, existing_documents(t).distinct()).checkpoint()
 
     wanted = D.offers(t).join(asked["OFFER"], "offer_id", "left_semi")
     offers = C.approve_offers(t, wanted, before.converted, before.committed).results.checkpoint()

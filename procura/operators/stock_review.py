@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from procura.functions.columns import half_up
+from procura.functions.columns import half_up, money
 from procura.plans import sql_fragments as S
-from procura.plans.stock import opening_balances, valid_moves
+from procura.plans.stock import balances_per_material, opening_balances, valid_moves
 from procura.sources.extracts import extracts
-from procura.sources.sinks import ensure_checkpoint_dir
+from procura.sources.sinks import ensure_checkpoint_dir, publish_snapshot
 
 PAIR = ["warehouse_id", "material_id"]
 
@@ -148,3 +148,60 @@ SELECT warehouse_id, material_id, lead_time_days, reorder_level, max(need) AS pe
   greatest(max(need) - reorder_level, 0) AS raise_by
 FROM n GROUP BY 1, 2, 3, 4
 """
+
+
+# ----------------------------------------------------------------- transfers
+
+def stock_transfer_plan(spark: SparkSession, source) -> DataFrame:
+    """Transfers that cover shortages from surplus stock in other warehouses, largest need and largest surplus first.
+
+    Per material, needs and surpluses are laid end to end, each in its order.
+    Where a need and a surplus overlap, that much is moved: so a surplus serves
+    one need after the other, and the total is the smaller of both sums.  A material
+    has one row per warehouse, a fixed list.
+    """
+    t = extracts(spark, source)
+    spare = _spare_stock(t)
+    laid = Window.partitionBy("material_id").orderBy(F.desc("size"), "warehouse_id").rowsBetween(Window.unboundedPreceding, 0)
+
+    def end_to_end(size, warehouse, name):
+        return (spare.select("material_id", "warehouse_id", size.alias("size")).filter("size > 0").withColumn("end", F.sum("size").over(laid))
+                .select("material_id", F.col("warehouse_id").alias(warehouse), (F.col("end") - F.col("size")).alias(f"{name}_start"), F.col("end").alias(f"{name}_end")))
+
+    needs = end_to_end(-F.col("spare"), "to_warehouse_id", "need")
+    surpluses = end_to_end(F.col("spare"), "from_warehouse_id", "surplus")
+    moved = F.least("need_end", "surplus_end") - F.greatest("need_start", "surplus_start")
+    return (needs.join(surpluses, "material_id").select("material_id", "from_warehouse_id", "to_warehouse_id", money(moved).alias("quantity"))
+            .filter("quantity > 0"))
+
+
+def _spare_stock(t) -> DataFrame:
+    """Available stock above the reorder level per warehouse and material; negative where stock is short."""
+    zero = F.lit(0).cast("decimal(18,2)")
+    warehouses = t.raw("warehouses").select("warehouse_id")
+    spare = F.coalesce("on_hand", zero) - F.coalesce("reserved", zero) - F.col("reorder_level")
+    return balances_per_material(t).join(F.broadcast(warehouses), "warehouse_id").select("material_id", "warehouse_id", spare.alias("spare"))
+
+
+STOCK_TRANSFER_PLAN_SQL = f"""
+WITH b AS (SELECT b.material_id, b.warehouse_id, coalesce(b.on_hand, 0) - coalesce(b.reserved, 0) - m.reorder_level AS spare
+           FROM {S.OPENING_BALANCES} b JOIN materials m ON m.material_id = b.material_id JOIN warehouses w ON w.warehouse_id = b.warehouse_id),
+n AS (SELECT *, sum(-spare) OVER (PARTITION BY material_id ORDER BY spare, warehouse_id) AS e FROM b WHERE spare < 0),
+s AS (SELECT *, sum(spare) OVER (PARTITION BY material_id ORDER BY spare DESC, warehouse_id) AS e FROM b WHERE spare > 0)
+SELECT n.material_id, s.warehouse_id, n.warehouse_id, CAST(least(n.e, s.e) - greatest(n.e + n.spare, s.e - s.spare) AS DECIMAL(18,2))
+FROM n JOIN s ON s.material_id = n.material_id AND least(n.e, s.e) > greatest(n.e + n.spare, s.e - s.spare)
+"""
+
+
+def write_stock_transfers(spark: SparkSession, source, out_dir: str) -> dict[str, str]:
+    """Write each transfer as two stock moves, and the needs that are left to buy."""
+    t, base = extracts(spark, source), out_dir.rstrip("/")
+    plan = stock_transfer_plan(spark, t)
+    moves = plan.select("material_id", "quantity", F.explode(F.array(
+        F.struct(F.lit("TRANSFER_OUT").alias("type_code"), F.col("from_warehouse_id").alias("warehouse_id")),
+        F.struct(F.lit("TRANSFER_IN").alias("type_code"), F.col("to_warehouse_id").alias("warehouse_id")))).alias("m"))
+    covered = plan.groupBy("material_id", F.col("to_warehouse_id").alias("warehouse_id")).agg(F.sum("quantity").alias("covered"))
+    left = (_spare_stock(t).filter("spare < 0").join(covered, PAIR, "left")
+            .select(*PAIR, money(-F.col("spare") - F.coalesce("covered", F.lit(0))).alias("quantity")).filter("quantity > 0"))
+    return {"stock_moves": publish_snapshot(moves.select("m.*", "material_id", "quantity"), f"{base}/stock_moves"),
+            "needs": publish_snapshot(left, f"{base}/needs")}

@@ -310,6 +310,7 @@ SCHEMAS: dict[str, StructType] = {
     "purchase_offers": PURCHASE_OFFERS,
     "purchase_orders": PURCHASE_ORDERS,
     "goods_receipts": GOODS_RECEIPTS,
+    "hand_receipts": GOODS_RECEIPTS,
     "quality_inspections": QUALITY_INSPECTIONS,
     "approval_steps": APPROVAL_STEPS,
     "budget_transactions": BUDGET_TRANSACTIONS,
@@ -324,6 +325,7 @@ COPY_KEYS: dict[str, list[str]] = {
     "purchase_offers": ["offer_id"],
     "purchase_orders": ["order_id", "updated_at"],
     "goods_receipts": ["receipt_id"],
+    "hand_receipts": ["receipt_id"],
     "budget_transactions": ["budget_transaction_id"],
     "stock_moves": ["transaction_item_id"],
 }

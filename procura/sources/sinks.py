@@ -15,6 +15,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> str:
@@ -63,6 +64,38 @@ def current_snapshot(spark: SparkSession, base: str, schema=None) -> DataFrame |
     return reader.parquet(path)
 
 
+def replace_partitions(df: DataFrame, base: str, by: list[str], touched: DataFrame | None = None) -> str:
+    """Give some partitions of the table under ``base`` new contents; all others stay as they are, unread.
+
+    ``by`` are the partition columns, ``touched`` the partitions to replace: one
+    without rows in ``df`` becomes empty.  Without it, those that ``df`` has rows
+    for are replaced.  Old files stay: rows go to a fresh version, which notes
+    what it replaces, and readers take each partition from its last version.
+    """
+    version = f"version={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    path = write_table(df, _join(_join(base, "rows"), version), partition_by=by)
+    noted = df.sparkSession.read.schema(df.schema).parquet(path) if touched is None else touched
+    write_table(noted.select(*by).distinct().coalesce(1), _join(_join(base, "replaced"), version))
+    return path
+
+
+def current_partitions(spark: SparkSession, base: str, by: list[str], schema: str, wanted: DataFrame | None = None) -> DataFrame:
+    """The table that ``replace_partitions`` keeps under ``base``, or only its ``wanted`` partitions; empty before the first write.
+
+    A version counts once its note is complete, which is written last.
+    """
+    fs, notes = _fs(spark, _join(base, "replaced"))
+    done = [st.getPath().getName() for st in fs.listStatus(notes) if fs.exists(st.getPath().suffix("/_SUCCESS"))] if fs.exists(notes) else []
+    if not done:
+        return spark.createDataFrame([], schema)
+    read = lambda part, reader: reader.option("basePath", _join(base, part)).parquet(*[_join(_join(base, part), name) for name in done])
+    last = read("replaced", spark.read).groupBy(*by).agg(F.max("version").alias("version"))
+    if wanted is not None:
+        last = last.join(wanted, by, "left_semi")
+    # One row per partition of the table: Spark reads only the folders that it names.
+    return read("rows", spark.read.schema(f"{schema}, version string")).join(F.broadcast(last), [*by, "version"], "left_semi").drop("version")
+
+
 def _finished(fs, folder) -> str | None:
     """The first finished attempt under ``folder``, by name."""
     done = [st.getPath() for st in fs.listStatus(folder) if fs.exists(st.getPath().suffix("/_SUCCESS"))]

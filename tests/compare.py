@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["warehouses", "department_budgets", "partners", "materials", "purchase_requests", "purchase_offers",
-          "purchase_orders", "goods_receipts", "quality_inspections", "approval_steps", "budget_transactions",
+          "purchase_orders", "goods_receipts", "hand_receipts", "quality_inspections", "approval_steps", "budget_transactions",
           "stock_moves"]
 
 
