@@ -70,8 +70,8 @@ def _sets(size: int, permutations: int):
             lists = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(some * len(band)))).astype(np.int32),
                                              keys[some].ravel().view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(count), pa.array(ids.view(np.int64), mask=~some), lists],
-                ["doc_id", "n_shingles", "node", "keys"])
+                [batch.column("doc_id"), batch.column("row"), pa.array(count), pa.array(ids.view(np.int64), mask=~some), lists],
+                ["doc_id", "row", "n_shingles", "node", "keys"])
     return run
 
 
@@ -84,10 +84,8 @@ def _segments(size: int):
             grams, first = shingles(words.hashes(lower=True), words.first, size)
             node, group, blocks, copies = (batch.column(c).to_numpy() for c in ("node", "grp", "blocks", "copies"))
             rows = []
-            for i in np.flatnonzero(np.diff(first)):
+            for i in np.unique(node, return_index=True)[1]:  # repeated rows count once
                 own = np.unique(grams[first[i]:first[i + 1]])
-                if mix(own ^ np.uint64(0xD6E8FEB86659FD93)).sum(dtype=np.uint64).view(np.int64) != node[i]:
-                    continue  # another text under a repeated id
                 cuts = np.searchsorted(own >> np.uint64(62), np.arange(FRAGMENTS + 1))
                 parts = [own[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
                 block = int(np.uint64(node[i].view(np.uint64)) % np.uint64(blocks[i]))
@@ -110,8 +108,14 @@ def _rows(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
 
 def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Runs of rows that agree on group, blocks and fragment, as (key, nodes, blocks, copies, sizes, grams, lengths)."""
-    held, held_key = [], None
+    held, held_key, last = [], None, np.full((1, 5), -1)
     for batch in batches:
+        if not batch.num_rows:
+            continue
+        # Repeated rows of a node come one after the other; one is enough.
+        every = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("grp", "one", "two", "fragment", "node")], 1)
+        batch = batch.filter(pa.array((every != np.vstack((last, every[:-1]))).any(1)))
+        last = every[-1:]
         key = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("grp", "one", "two", "fragment")], 1)
         numbers = [batch.column(c).to_numpy() for c in ("node", "block", "copies", "n")]
         grams = batch.column("grams")
@@ -204,18 +208,20 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 75) -
     null component unless it links with another document.
     """
     bands = math.ceil(math.log(MISSED) / math.log1p(-(percent / 100) ** BAND)) if percent < 100 else 1
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sets = saved(rows.mapInArrow(_sets(words, bands * BAND), "doc_id long, n_shingles long, node long, keys array<long>"))
+    # A row is known by its id and its text's hash, as ids may be null or repeat.
+    rows = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+            .withColumn("row", F.xxhash64("text")))
+    sets = saved(rows.mapInArrow(_sets(words, bands * BAND), "doc_id long, row long, n_shingles long, node long, keys array<long>"))
     nodes = (sets.where("node is not null").groupBy("node")
-             .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.first("keys").alias("keys")))
+             .agg(F.first("keys").alias("keys")))
     keyed = nodes.select("node", F.explode("keys").alias("key"))
     hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "hub")
     groups = saved(components(keyed.join(hubs, "key").where("node <> hub").select("node", "hub").distinct())
                    .select("node", F.col("root").alias("grp")))
     sizes = groups.groupBy("grp").agg(F.ceil(F.count(F.lit(1)) / MEMBERS).cast("int").alias("blocks"))
     members = (groups.join(sizes, "grp")
-               .join(sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies")), "node"))
-    segments = (rows.join(members, "doc_id").select("text", "node", "grp", "blocks", "copies")
+               .join(sets.groupBy("node").agg(F.min(F.struct("doc_id", "row")).alias("of"), F.count(F.lit(1)).alias("copies")), "node"))
+    segments = (rows.join(members, rows["doc_id"].eqNullSafe(F.col("of.doc_id")) & (rows["row"] == F.col("of.row"))).select("text", "node", "grp", "blocks", "copies")
                 .mapInArrow(_segments(words), "grp long, one int, two int, fragment int, node long, block int, copies long, "
                                               "n long, grams binary"))
     pairs = ["grp", "one", "two"]
@@ -232,7 +238,7 @@ def _labelled(sets: DataFrame, links: DataFrame) -> DataFrame:
     # The smallest id of each component; a window would hold a whole component in one task.
     least = of.groupBy("root").agg(F.min("least").alias("component_id"))
     of = of.join(least, "root").select("node", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return (sets.join(of, "node", "left")
+    return (sets.drop("row").join(of, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links")))
 

@@ -40,8 +40,8 @@ TOGETHER = 1 << 17
 #: One in so many documents is looked at to find those anchors.  They decide where edges meet, never which are equal.
 LOOKED_AT = 16
 
-_STRETCH = "anchor long, doc_id long, at int, n int, source_id long, source_at int, edges binary"
-_PATH = "doc_id long, start int, end int, source_id long, source_start int"
+_STRETCH = "anchor long, doc_id long, row long, at int, n int, source_id long, source_at int, edges binary"
+_PATH = "doc_id long, row long, start int, end int, source_id long, source_start int"
 
 
 def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -85,6 +85,7 @@ def _stretches(window: int, frequent: np.ndarray):
             n = np.diff(np.append(begin, len(edges)))
             owner, anchor = doc[begin], anchors[begin]
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[owner].astype(np.int64)
+            text_row = batch.column("row").to_numpy()[owner]
             at = inside[begin] - words.first[owner]
             # Of equal stretches, those of larger ids are repeats of the smallest one here.
             content = mix(np.add.reduceat(edges, begin) + mix(anchor + n.astype(np.uint64)))
@@ -101,16 +102,16 @@ def _stretches(window: int, frequent: np.ndarray):
             heads = np.flatnonzero(~joined)
             data = edges[np.repeat(~settled, n)]
             n = np.add.reduceat(n, heads)
-            ids, at, anchor, settled, source, source_at = (x[heads] for x in (ids, at, anchor, settled, source, source_at))
+            ids, text_row, at, anchor, settled, source, source_at = (x[heads] for x in (ids, text_row, at, anchor, settled, source, source_at))
             # What is settled goes anywhere, the rest where its anchor goes.
             key = np.where(settled, mix(ids.view(np.uint64) + at.astype(np.uint64)), anchor).view(np.int64)
             lengths = np.where(settled, 0, n) * 8
             binary = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(
                 np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)), pa.py_buffer(data)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key), pa.array(ids), pa.array(at.astype(np.int32)), pa.array(n.astype(np.int32)),
+                [pa.array(key), pa.array(ids), pa.array(text_row), pa.array(at.astype(np.int32)), pa.array(n.astype(np.int32)),
                  pa.array(source), pa.array(source_at.astype(np.int32)), binary],
-                ["anchor", "doc_id", "at", "n", "source_id", "source_at", "edges"])
+                ["anchor", "doc_id", "row", "at", "n", "source_id", "source_at", "edges"])
     return run
 
 
@@ -120,13 +121,13 @@ def _paths(window: int):
         # The edges so far of the anchor at a batch's end: anchor, edge, document and place of each first occurrence.
         known = tuple(np.zeros(0, t) for t in (np.int64, np.uint64, np.int64, np.int64))
         for batch in batches:
-            anchor, ids, at, n, source, source_at = (batch.column(c).to_numpy().astype(np.int64) for c in
-                                                     ("anchor", "doc_id", "at", "n", "source_id", "source_at"))
+            anchor, ids, text_row, at, n, source, source_at = (batch.column(c).to_numpy().astype(np.int64) for c in
+                                                               ("anchor", "doc_id", "row", "at", "n", "source_id", "source_at"))
             binary = batch.column("edges")
             ends = np.frombuffer(binary.buffers()[1], np.int32)[binary.offset:binary.offset + len(binary) + 1].astype(np.int64)
             counts = np.diff(ends) // 8
             settled = counts == 0
-            out = [(ids[settled], at[settled], at[settled] + n[settled] + window - 1, source[settled], source_at[settled])]
+            out = [(ids[settled], text_row[settled], at[settled], at[settled] + n[settled] + window - 1, source[settled], source_at[settled])]
             if not settled.all():
                 edges = np.frombuffer(binary.buffers()[2], np.uint8)[ends[0]:ends[-1]].copy().view(np.uint64)
                 row = np.repeat(np.arange(len(counts)), counts)
@@ -147,11 +148,11 @@ def _paths(window: int):
                     cut = np.concatenate(([True], (r[1:] != r[:-1]) | (i[1:] != i[:-1] + 1) | (f[1:] != f[:-1]) | (s[1:] != s[:-1] + 1)))
                     begin = np.flatnonzero(cut)
                     stop = np.append(begin[1:], len(r)) - 1
-                    out.append((ids[r[begin]], i[begin], i[stop] + window, f[begin], s[begin]))
+                    out.append((ids[r[begin]], text_row[r[begin]], i[begin], i[stop] + window, f[begin], s[begin]))
             columns = [np.concatenate(x) for x in zip(*out)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c.astype(t)) for c, t in zip(columns, (np.int64, np.int32, np.int32, np.int64, np.int32))],
-                ["doc_id", "start", "end", "source_id", "source_start"])
+                [pa.array(c.astype(t)) for c, t in zip(columns, (np.int64, np.int64, np.int32, np.int32, np.int64, np.int32))],
+                ["doc_id", "row", "start", "end", "source_id", "source_start"])
     return run
 
 
@@ -166,16 +167,16 @@ def _frequent(rows: DataFrame, window: int) -> np.ndarray:
 def repeated_passages(documents: DataFrame, window: int = 50) -> DataFrame:
     """Where documents repeat ``window`` words or more of a document with a smaller id.
 
-    Returns ``doc_id``, ``start``, ``end`` (words from 0, end exclusive),
-    ``source_id`` and ``source_start``: the smallest document with the words
+    Returns ``doc_id``, ``row`` (the text's hash, which tells rows apart that
+    share an id), ``start``, ``end`` (words from 0, end exclusive), ``source_id`` and ``source_start``: the smallest document with the words
     and their place there.  Neighbouring passages overlap where their source
     changes; a passage of many documents may come in pieces of ``window`` words.
     Null ids and null, empty or shorter texts take no part.
     """
     rows = (documents.where("doc_id is not null and text is not null")
-            .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")))
+            .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("row")))
     return (rows.mapInArrow(_stretches(window, _frequent(rows, window)), _STRETCH)
-            .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "at").mapInArrow(_paths(window), _PATH))
+            .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "row", "at").mapInArrow(_paths(window), _PATH))
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,13 +218,13 @@ def without_repeated_passages(documents: DataFrame, window: int = 50) -> DataFra
 
     Passages are judged on the texts as given, so the first document with a
     passage keeps it.  Null and empty texts have no words and an empty
-    ``kept``.  Rows that share an id are each compared with smaller ids only,
-    and lose what any of them repeats at those places.
+    ``kept``.  Rows that share an id, equal or not, are each compared with
+    smaller ids only.
     """
-    spans = (repeated_passages(documents, window).groupBy("doc_id")
-             .agg(F.collect_list(F.struct("start", "end")).alias("passages")))
+    spans = (repeated_passages(documents, window).groupBy("doc_id", "row")
+             .agg(F.collect_set(F.struct("start", "end")).alias("passages")))
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return (rows.join(spans, "doc_id", "left")
+    return (rows.withColumn("row", F.xxhash64("text")).join(spans, ["doc_id", "row"], "left").select("doc_id", "text", "passages")
             .mapInArrow(_kept, "doc_id long, kept string, n_words long, n_removed long"))
 
 
@@ -231,11 +232,12 @@ def documents_without_repeats(documents: DataFrame, window: int = 50, key: str =
     """``documents`` with repeated passages taken out of ``text``; rows that hold nothing else go.
 
     A text that loses nothing stays as it is, others have single blanks
-    between their words.  The column ``key`` names rows and puts them in order.
+    between their words.  The column ``key`` puts rows in order; rows that share
+    one are compared with smaller ones only.
     """
-    spans = (repeated_passages(documents.select(F.col(key).alias("doc_id"), "text"), window).groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.collect_list(F.struct("start", "end")).alias("passages")))
-    touched = documents.join(spans, F.col(key) == F.col("_id"), "left")
+    spans = (repeated_passages(documents.select(F.col(key).alias("doc_id"), "text"), window)
+             .groupBy(F.col("doc_id").alias("_id"), F.col("row").alias("_row")).agg(F.collect_set(F.struct("start", "end")).alias("passages")))
+    touched = documents.join(spans, (F.col(key) == F.col("_id")) & (F.xxhash64("text") == F.col("_row")), "left")
     others = [c for c in documents.columns if c != "text"]
     kept = (touched.where("_id is not null").select(F.struct(*others).alias("row"), "text", "passages")
             .mapInArrow(_kept, f"row {documents.select(F.struct(*others)).dtypes[0][1]}, kept string, n_words long, n_removed long"))

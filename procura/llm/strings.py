@@ -114,49 +114,69 @@ def _rows(size: int):
             if not chosen.any():
                 continue
             start, own, anchor, n = start[chosen], own[chosen], anchor[chosen], n[chosen]
-            ids = _ids(batch)[own]
+            ids, text_row = _ids(batch)[own], batch.column("row").to_numpy()[own]
             lengths, at = n + size - 1, start - offsets[own]
             sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * powers(BASE, len(values)))))
             content = mix((sums[start + lengths] - sums[start]) * powers(BASE_INVERSE, len(values))[start] + n.astype(np.uint64))
-            order = np.lexsort((at, ids, content))
-            settled = np.zeros(len(order), bool)
-            settled[order[1:]] = content[order][1:] == content[order][:-1]
+            order = np.lexsort((at, text_row, ids, content))
+            settled, _ = _earlier(order, np.append(True, content[order][1:] != content[order][:-1]), ids, text_row, at)
             key = np.where(settled, mix(ids.view(np.uint64) + at.astype(np.uint64)), anchor).view(np.int64)
             sent = np.where(settled, 0, lengths)
             ends = np.cumsum(sent)
             taken = data[np.arange(ends[-1]) + np.repeat(start - ends + sent, sent)]
             binary = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(taken)])
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(ids), pa.array(at), pa.array(n), binary],
-                                             ["anchor", "doc_id", "at", "n", "bytes"])
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(ids), pa.array(text_row), pa.array(at), pa.array(n), binary],
+                                             ["anchor", "doc_id", "row", "at", "n", "bytes"])
     return run
 
 
+def _earlier(order: np.ndarray, new: np.ndarray, ids: np.ndarray, row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each string starts earlier too, under a smaller id or further ahead in its own text; and which are their text's first.
+
+    ``order`` sorts by string, then id, row and place; ``new`` marks where another string begins there.
+    """
+    i, r, a, where = ids[order], row[order], at[order], np.arange(len(order))
+    own = new.copy()
+    own[1:] |= (i[1:] != i[:-1]) | (r[1:] != r[:-1])
+    first, start = (np.maximum.accumulate(np.where(x, where, 0)) for x in (new, own))
+    earlier, head = np.empty(len(order), bool), np.empty(len(order), bool)
+    earlier[order], head[order] = (i[first] < i) | (a[start] < a), own
+    return earlier, head
+
+
 def _repeats(size: int):
     """A task's function: rows by anchor, document and place become the ranges that start earlier as well."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_anchor, known = None, np.zeros(0, np.uint64)  # suffixes so far of the anchor at a batch's end
+        # Suffixes so far of the anchor at a batch's end: those of smaller ids, sorted; then those of the last id with row and place.
+        known_anchor, older, last = None, np.zeros(0, np.uint64), (np.zeros(0, np.uint64), *np.zeros((3, 0), np.int64))
         for batch in batches:
-            anchor, ids, at, n = (batch.column(c).to_numpy() for c in ("anchor", "doc_id", "at", "n"))
+            anchor, ids, text_row, at, n = (batch.column(c).to_numpy() for c in ("anchor", "doc_id", "row", "at", "n"))
             data, ends = _binary(batch.column("bytes"))
             settled = np.diff(ends) == 0
-            out = [(ids[settled], at[settled], at[settled] + n[settled] + size - 1)]
+            out = [(ids[settled], text_row[settled], at[settled], at[settled] + n[settled] + size - 1)]
             if len(data):
                 count = np.where(settled, 0, n)
                 row = np.repeat(np.arange(len(n)), count)
                 inner = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
                 suffix, place = _runs(byte_values()[data], size)[ends[row] + inner], inner + at[row]
-                old = known if known_anchor == anchor[0] else known[:0]
-                e, a = np.concatenate((old, suffix)), np.concatenate((np.full(len(old), anchor[0]), anchor[row]))
-                order = np.argsort(e, kind="stable")  # equal suffixes stay in order of document and place
-                again = np.zeros(len(e), bool)
-                again[order[1:]] = (e[order][1:] == e[order][:-1]) & (a[order][1:] == a[order][:-1])
-                known_anchor, known = a[-1], e[~again & (a == a[-1])]
-                found = np.flatnonzero(again[len(old):])
+                held = anchor[row[0]]
+                if known_anchor != held:
+                    older, last = older[:0], tuple(x[:0] for x in last)
+                e, i, t, p = (np.concatenate(x) for x in zip(last, (suffix, ids[row], text_row[row], place)))
+                a = np.concatenate((np.full(len(last[0]), held), anchor[row]))
+                order = np.argsort(e, kind="stable")  # equal suffixes stay in order of document, row and place
+                again, head = _earlier(order, np.append(True, (e[order][1:] != e[order][:-1]) | (a[order][1:] != a[order][:-1])), i, t, p)
+                if len(older):
+                    again |= (a == held) & (older[np.minimum(np.searchsorted(older, e), len(older) - 1)] == e)
+                found = np.flatnonzero(again[len(last[0]):])
+                open_, newest = a == a[-1], i == i[-1]
+                older = np.union1d(older if a[-1] == held else older[:0], e[open_ & ~newest])
+                known_anchor, last = a[-1], tuple(x[open_ & newest & head] for x in (e, i, t, p))
                 if len(found):
                     r, p = row[found], place[found]
                     head = np.flatnonzero(np.concatenate(([True], (r[1:] != r[:-1]) | (p[1:] != p[:-1] + 1))))
-                    out.append((ids[r[head]], p[head], p[np.append(head[1:], len(p)) - 1] + size))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["doc_id", "start", "end"])
+                    out.append((ids[r[head]], text_row[r[head]], p[head], p[np.append(head[1:], len(p)) - 1] + size))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["doc_id", "row", "start", "end"])
     return run
 
 
@@ -193,18 +213,22 @@ def without_repeated_strings(documents: DataFrame, size: int = 100) -> DataFrame
     Removed is every byte of a ``size``-byte string that starts earlier too,
     in a document with a smaller id or further ahead in the same one.  Strings
     are judged on the texts as given and may overlap.  Null texts are empty;
-    rows with a null id are kept whole.  Ids name rows: of rows that share one,
-    each loses what any of them repeats.
+    rows with a null id are kept whole.  Rows that share an id, equal or not, are
+    not earlier than each other.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    rows = rows.withColumn("row", F.xxhash64("text"))  # tells rows apart that share an id
     anchors = (rows.where("doc_id is not null").mapInArrow(_anchors(size), "deal long, anchor long, doc_id long, known boolean")
                .repartition("deal").sortWithinPartitions("deal").mapInArrow(_repeated, "doc_id long, anchor long")
                .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
     # Both joins deal the texts out by id, so Spark does it once.
-    found = (rows.join(anchors, "doc_id", "left").mapInArrow(_rows(size), "anchor long, doc_id long, at long, n long, bytes binary")
-             .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "at").mapInArrow(_repeats(size), "doc_id long, start long, end long"))
-    ranges = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    return rows.join(ranges, "doc_id", "left").mapInArrow(_kept, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    found = (rows.join(anchors, "doc_id", "left").mapInArrow(_rows(size), "anchor long, doc_id long, row long, at long, n long, bytes binary")
+             .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "row", "at")
+             .mapInArrow(_repeats(size), "doc_id long, row long, start long, end long"))
+    # Grouped by id alone, like the anchors, so that the texts are dealt out once; each row then takes its own.
+    ranges = found.groupBy("doc_id").agg(F.collect_set(F.struct("row", "start", "end")).alias("all"))
+    own = F.filter("all", lambda r: r["row"] == F.col("row"))
+    return rows.join(ranges, "doc_id", "left").withColumn("ranges", own).select("doc_id", "text", "ranges").mapInArrow(_kept, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
 def repeated_string_summary(spark: SparkSession, folder: str) -> DataFrame:

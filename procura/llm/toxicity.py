@@ -33,7 +33,7 @@ RATIO = 8.0
 #: Bytes of a word's beginnings that are features besides the whole word.
 BEGINNINGS = (4, 5, 6)
 #: Words on each side of a conspicuous word that training looks at, and how many such places a document gives at most.
-AROUND, PLACES = 3, 64
+AROUND = 3
 #: Powers of the background matrix kept; by then it has converged.
 POWERS = 1024
 
@@ -77,33 +77,33 @@ def _places(vocabulary: np.ndarray):
             for doc, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
                 padded = np.full((b - a + 2 * AROUND, known.shape[1]), len(vocabulary), np.int16)
                 padded[AROUND:len(padded) - AROUND] = known[a:b]
-                for at in np.flatnonzero((known[a:b] < len(vocabulary)).any(1))[:PLACES]:
+                for at in np.flatnonzero((known[a:b] < len(vocabulary)).any(1)):
                     rows.append((bool(toxic[doc]), padded[at:at + 2 * AROUND + 1].tobytes()))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["toxic", "around"])
     return run
 
 
-def _train(around: np.ndarray, toxic: np.ndarray, size: int, rounds: int = 150) -> tuple[np.ndarray, np.ndarray]:
+def _train(around: np.ndarray, toxic: np.ndarray, times: np.ndarray, size: int, rounds: int = 150) -> tuple[np.ndarray, np.ndarray]:
     """Weights of ``size`` features, then the bias; and the log weights of the four moves between tags.
 
-    ``around`` has the feature numbers of the words at each place.  Climbs the
+    ``around`` has the feature numbers of the words at each kind of place, which occurs ``times``.  Climbs the
     conditional likelihood of the tags, with forward and backward sums.
     """
     tags = ((around < size).any(2) & toxic[:, None]).astype(float)
     weights, moves = np.zeros(size + 1), np.array([[0.0, -2.0], [0.0, 0.0]])
     weights[size] = -2.0
-    n, length = tags.shape
+    n, (kinds, length) = times.sum(), tags.shape
     seen = np.zeros((2, 2))
     for t in range(1, length):
         for a in (0, 1):
             for b in (0, 1):
-                seen[a, b] += ((tags[:, t - 1] == a) & (tags[:, t] == b)).sum()
+                seen[a, b] += times[(tags[:, t - 1] == a) & (tags[:, t] == b)].sum()
     speed = [[np.zeros_like(x), np.zeros_like(x)] for x in (weights, moves)]
     for r in range(1, rounds + 1):
         own = np.append(weights[:size], 0.0)[around].sum(2) + weights[size]
         emit = np.stack((np.ones_like(own), np.exp(np.clip(own, -30, 30))), 2)
-        step, ahead, back = np.exp(moves), np.empty((n, length, 2)), np.ones((n, length, 2))
+        step, ahead, back = np.exp(moves), np.empty((kinds, length, 2)), np.ones((kinds, length, 2))
         for t in range(length):
             x = emit[:, t] * (ahead[:, t - 1] @ step if t else 1.0)
             ahead[:, t] = x / x.sum(1, keepdims=True)
@@ -115,8 +115,8 @@ def _train(around: np.ndarray, toxic: np.ndarray, size: int, rounds: int = 150)
         expected = np.zeros((2, 2))
         for t in range(1, length):
             pair = ahead[:, t - 1, :, None] * step * (emit[:, t] * back[:, t])[:, None, :]
-            expected += (pair / pair.sum((1, 2), keepdims=True)).sum(0)
-        error = tags - chance
+            expected += (pair * (times / pair.sum((1, 2)))[:, None, None]).sum(0)
+        error = (tags - chance) * times[:, None]
         slope = np.bincount(around.ravel(), np.repeat(error.ravel(), around.shape[2]), size + 1)
         slope[size] = error.sum()
         for x, g, (m, v) in ((weights, slope / n - 1e-4 * weights, speed[0]), (moves, (seen - expected) / n, speed[1])):
@@ -217,9 +217,11 @@ def fit(documents: DataFrame, labels: DataFrame) -> dict:
     size = len(vocabulary)
     weights, moves = np.append(np.zeros(size), -2.0), np.zeros((2, 2))
     if size:
-        places = rows.mapInArrow(_places(vocabulary), "toxic boolean, around binary").toPandas()
+        # Most places look alike, one conspicuous word among others, so all of them are a short list with counts.
+        places = (rows.mapInArrow(_places(vocabulary), "toxic boolean, around binary").groupBy("toxic", "around")
+                  .agg(F.count(F.lit(1)).alias("times")).orderBy("toxic", "around").toPandas())
         around = np.frombuffer(b"".join(map(bytes, places["around"])), np.int16).reshape(len(places), 2 * AROUND + 1, -1).astype(np.int64)
-        weights, moves = _train(around, places["toxic"].to_numpy(bool), size)
+        weights, moves = _train(around, places["toxic"].to_numpy(bool), places["times"].to_numpy(float), size)
     model = {"vocabulary": vocabulary, "weights": weights, "moves": moves}
     known = rows.mapInArrow(_summaries(model), "toxic int, expected double, most double, length double").toPandas()
     x = np.column_stack((np.ones(len(known)), known[["expected", "most", "length"]].to_numpy(float)))

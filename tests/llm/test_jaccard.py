@@ -53,6 +53,16 @@ def test_empty_table_and_repeated_rows(spark):
     assert sorted(map(tuple, got.collect()), key=str) == [(1, 1, 1, 1), (1, 1, 1, 1), (None, 1, None, 0)]
 
 
+def test_repeated_rows_and_null_ids_keep_their_links(spark):
+    words = [f"w{i}" for i in range(60)]
+    text, near, other = " ".join(words), " ".join(words[:-1] + ["x"]), " ".join(f"z{i}" for i in range(60))
+    rows = [(5, text)] * 400 + [(None, near), (5, other), (3, other + " y"), (None, None)]
+    got = jaccard.similar_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert sorted({(str(r.doc_id), r.n_shingles, str(r.component_id), r.n_links) for r in got}) == [
+        ("3", 57, "3", 1), ("5", 56, "3", 1), ("5", 56, "5", 400), ("None", 0, "None", 0), ("None", 56, "5", 400)]
+    assert len(got) == len(rows)
+
+
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
 def test_matches_all_pairs_of_the_tables(spark, folder, request):
     path = request.getfixturevalue(folder)

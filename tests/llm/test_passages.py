@@ -3,6 +3,8 @@
 import hashlib
 import random
 
+from pyspark.sql import functions as F
+
 import brute_force
 from procura.llm import passages
 
@@ -51,7 +53,7 @@ def test_no_anchor_of_a_common_passage_fills_a_task(spark, monkeypatch):
     rnd = random.Random(8)
     common, word = [f"w{i}" for i in range(60)], lambda: f"x{rnd.randrange(10**6)}"
     rows = [(i, " ".join([word() for _ in range(45)] + common + [word() for _ in range(45)])) for i in range(1500)]
-    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5).withColumn("row", F.xxhash64("text"))
     dealt = df.mapInArrow(passages._stretches(50, passages._frequent(df, 50)), passages._STRETCH).where("length(edges) > 0")
     assert dealt.groupBy("anchor").sum("n").agg({"sum(n)": "max"}).first()[0] < 2 * 3200
     assert summary(passages.without_repeated_passages(df)) == brute_force.without_repeats(rows)
@@ -73,3 +75,13 @@ def test_tables_and_empty_table(spark, sf_small, odd_dir):
         rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{folder}/documents.parquet").collect()]
         got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in passages.repeated_passage_summary(spark, folder).collect()}
         assert got == brute_force.without_repeats(rows)
+
+
+def test_repeated_rows_and_unlike_rows_with_one_id(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(1, words("a", 60)), (1, words("a", 60)), (2, words("b", 80)), (2, words("c", 20) + " " + words("a", 60)), (None, words("a", 60))]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted((str(r.doc_id), r.n_words, r.n_removed) for r in passages.without_repeated_passages(df).collect())
+    assert got == [("1", 60, 0), ("1", 60, 0), ("2", 80, 0), ("2", 80, 60), ("None", 60, 0)]
+    left = sorted((str(r.doc_id), len(r.text.split())) for r in passages.documents_without_repeats(df).collect())
+    assert left == [("1", 60), ("1", 60), ("2", 20), ("2", 80), ("None", 60)]

@@ -37,3 +37,18 @@ def test_tables(spark, sf_small, odd_dir):
         rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{folder}/documents.parquet").collect()]
         got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in strings.repeated_string_summary(spark, folder).collect()}
         assert got == brute_force.without_repeated_bytes(rows)
+
+
+def test_repeated_rows_and_unlike_rows_with_one_id(spark):
+    text = "".join(random.Random(1).choices("abcdefgh ", k=229))
+    line = text[:120]
+    rows = [(1, text), (1, text), (2, "x" + text), (2, "unlike " * 3), (3, line + "-" + line), (3, line + "-" + line), (4, "".join(random.Random(2).choices("ijklmn", k=150)) * 2)]
+    rows += [(4, rows[-1][1])] * 20
+    for size in (2, 1000):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+        try:
+            df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+            got = sorted((r.doc_id, r.n_bytes, r.n_removed) for r in strings.without_repeated_strings(df).collect())
+        finally:
+            spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        assert got == [(1, 229, 0)] * 2 + [(2, 21, 0), (2, 230, 229)] + [(3, 241, 240)] * 2 + [(4, 300, 150)] * 21

@@ -47,3 +47,13 @@ def test_odd_rows(spark, odd_dir):
         model = toxicity.fit(documents, spark.createDataFrame(labels, "doc_id long, toxic int"))
         assert toxicity.toxic_scores(documents, model).count() == 3
         assert toxicity.toxic_scores(documents.limit(0), model).count() == 0
+
+
+def test_a_toxic_word_behind_many_others_counts(spark):
+    """Made-up words: every toxic text has 80 conspicuous ones before the last, which scores by itself afterwards."""
+    words = [f"{a}{b}" for a in "abcdefghij" for b in "klmnopqr"]
+    texts = [(i, " ".join(words) + " zzz", 1) for i in range(60)] + [(100 + i, "some plain words", 0) for i in range(200)]
+    documents = spark.createDataFrame([(i, t) for i, t, _ in texts], "doc_id long, text string")
+    model = toxicity.fit(documents, spark.createDataFrame([(i, x) for i, _, x in texts], "doc_id long, toxic int"))
+    found = toxicity.toxic_scores(spark.createDataFrame([(1, "plain zzz words")], "doc_id long, text string"), model).first()
+    assert [(x.start, x.end) for x in found.toxic_words] == [(6, 9)]
