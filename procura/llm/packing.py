@@ -41,21 +41,28 @@ NUMBERED = 200_000
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def _pieces(definition, size: int, end_id: int):
-    """A task's function: each document's tokens, cut into pieces that fit a sequence."""
+def _pieces(definition, size: int, end_id: int, whole: bool):
+    """A task's function: each document's tokens, cut into pieces that fit a sequence; ``whole`` pieces have their row's id and tokens."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = json_tokenizer(definition.value)
         for batch in slices(batches, "text"):
             ids, bounds = encode(batch.column("text"))
-            rows = []
-            for doc, a, b in zip(batch.column("doc_id").to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+            rows, of, tokens = [], [], []
+            for row, (doc, a, b) in enumerate(zip(batch.column("doc_id").to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist())):
                 own = np.append(ids[a:b], np.uint32(end_id)).astype("<u4")
                 cuts = [0, *range((len(own) - 1) % size + 1, len(own) + 1, size)]
                 for k, (x, y) in enumerate(zip(cuts[:-1], cuts[1:])):
                     rows.append((doc, k, x, y - x, zlib.crc32(own[x:y].tobytes())))
+                if whole:
+                    of += [row] * (len(cuts) - 1)
+                    tokens.append(own)
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                             ["doc_id", "piece", "start", "length", "ids_crc32"])
+            columns = dict(zip(("doc_id", "piece", "start", "length", "ids_crc32"), (pa.array(c, k) for c, k in zip(zip(*rows), kinds))))
+            if whole:
+                ends = np.append(0, np.cumsum(columns["length"].to_numpy())).astype(np.int32)
+                columns |= {"row_id": batch.column("row_id").take(pa.array(of)),
+                            "ids": pa.ListArray.from_arrays(ends, np.concatenate(tokens).astype(np.int32))}
+            yield pa.RecordBatch.from_pydict(columns)
     return run
 
 
@@ -189,7 +196,8 @@ def packed(pieces: DataFrame, size: int = 2048) -> DataFrame:
             .select(*pieces.columns, "sequence_id", "offset"))
 
 
-def packed_documents(documents: DataFrame, tokenizer: str | None = None, size: int = 2048, end_id: int = 0) -> DataFrame:
+def packed_documents(documents: DataFrame, tokenizer: str | None = None, size: int = 2048, end_id: int = 0,
+                     whole: bool = False) -> DataFrame:
     """Packs every document's tokens into sequences of at most ``size`` tokens.
 
     ``tokenizer`` is a tokenizer's JSON file on the driver, by default
@@ -199,12 +207,15 @@ def packed_documents(documents: DataFrame, tokenizer: str | None = None, size: i
 
     Returns per piece ``doc_id``, ``piece``, ``start`` (ids before it in its
     document), ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``.  A
-    null or empty text is one token long; repeated rows are packed each.
+    null or empty text is one token long; repeated rows are packed each.  With
+    ``whole``, pieces also have their tokens, ``ids``, and the long ``row_id`` of
+    their row in ``documents``: all that training needs.
     """
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         definition = documents.sparkSession.sparkContext.broadcast(f.read())
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return packed(saved(rows.mapInArrow(_pieces(definition, size, end_id), _PIECE)), size)
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *["row_id"] * whole)
+    schema = _PIECE + ", row_id long, ids array<int>" * whole
+    return packed(saved(rows.mapInArrow(_pieces(definition, size, end_id, whole), schema)), size)
 
 
 def document_packing(spark: SparkSession, folder: str) -> DataFrame:
