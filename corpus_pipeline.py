@@ -63,8 +63,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs the texts' tokens into sequences of 2048."""
-    return packing.packed_documents(docs)
+    """Packs the texts' tokens into sequences of 2048: the pieces with their tokens, ready for training."""
+    return packing.packed_documents(_rows(docs), whole=True)
 
 
 STAGES = [
