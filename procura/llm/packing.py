@@ -55,17 +55,26 @@ def _pieces(definition, size: int, end_id: int, whole: bool):
                     rows.append((doc, k, x, y - x, zlib.crc32(own[x:y].tobytes())))
                 if whole:
                     of += [row] * (len(cuts) - 1)
-                    tokens.append(own)
+                    small = own.astype("<u2") if own.max() < 1 << 16 else own  # two bytes a token do for most tokenizers
+                    tokens += [small[x:y].tobytes() for x, y in zip(cuts[:-1], cuts[1:])]
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             columns = dict(zip(("doc_id", "piece", "start", "length", "ids_crc32"), (pa.array(c, k) for c, k in zip(zip(*rows), kinds))))
             if whole:
-                ends = np.append(0, np.cumsum(columns["length"].to_numpy())).astype(np.int32)
-                columns |= {"row_id": batch.column("row_id").take(pa.array(of)),
-                            "ids": pa.ListArray.from_arrays(ends, np.concatenate(tokens).astype(np.int32))}
+                columns |= {"row_id": batch.column("row_id").take(pa.array(of)), "ids": pa.array(tokens, pa.binary())}
             yield pa.RecordBatch.from_pydict(columns)
     return run
 
 
+def _tokens_as_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's function: the pieces' tokens as arrays."""
+    for batch in batches:
+        if batch.num_rows:
+            length = batch.column("length").to_numpy()
+            ids = [np.frombuffer(x.as_buffer(), "<u2" if len(x.as_buffer()) == 2 * n else "<u4") for x, n in zip(batch.column("ids"), length)]
+            lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(length)).astype(np.int32), np.concatenate(ids).astype(np.int32))
+            yield batch.set_column(batch.schema.get_field_index("ids"), "ids", lists)
+
+
 def _configurations(sizes: np.ndarray, demand: np.ndarray, size: int) -> list[tuple[np.ndarray, int]]:
     """How often to use which configuration: (count of each size, times), a linear program's optimum rounded down.
 
@@ -214,8 +223,8 @@ def packed_documents(documents: DataFrame, tokenizer: str | None = None, size: i
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         definition = documents.sparkSession.sparkContext.broadcast(f.read())
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *["row_id"] * whole)
-    schema = _PIECE + ", row_id long, ids array<int>" * whole
-    return packed(saved(rows.mapInArrow(_pieces(definition, size, end_id, whole), schema)), size)
+    found = packed(saved(rows.mapInArrow(_pieces(definition, size, end_id, whole), _PIECE + ", row_id long, ids binary" * whole)), size)
+    return found.mapInArrow(_tokens_as_numbers, f"{_PIECE}, row_id long, ids array<int>, sequence_id long, offset long") if whole else found
 
 
 def document_packing(spark: SparkSession, folder: str) -> DataFrame:
