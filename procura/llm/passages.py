@@ -164,17 +164,22 @@ def _frequent(rows: DataFrame, window: int) -> np.ndarray:
     return np.array([r["anchor"] for r in found], np.int64).view(np.uint64)
 
 
-def repeated_passages(documents: DataFrame, window: int = 50) -> DataFrame:
+def _row(unique: bool) -> F.Column:
+    """What tells rows apart that share an id: nothing where ids are ``unique``, else the text's hash."""
+    return F.lit(0).cast("long") if unique else F.xxhash64("text")
+
+
+def repeated_passages(documents: DataFrame, window: int = 50, unique: bool = False) -> DataFrame:
     """Where documents repeat ``window`` words or more of a document with a smaller id.
 
     Returns ``doc_id``, ``row`` (the text's hash, which tells rows apart that
-    share an id), ``start``, ``end`` (words from 0, end exclusive), ``source_id`` and ``source_start``: the smallest document with the words
+    share an id; 0 if ids are said to be ``unique``), ``start``, ``end`` (words from 0, end exclusive), ``source_id`` and ``source_start``: the smallest document with the words
     and their place there.  Neighbouring passages overlap where their source
     changes; a passage of many documents may come in pieces of ``window`` words.
     Null ids and null, empty or shorter texts take no part.
     """
     rows = (documents.where("doc_id is not null and text is not null")
-            .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("row")))
+            .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), _row(unique).alias("row")))
     return (rows.mapInArrow(_stretches(window, _frequent(rows, window)), _STRETCH)
             .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "row", "at").mapInArrow(_paths(window), _PATH))
 
@@ -228,16 +233,17 @@ def without_repeated_passages(documents: DataFrame, window: int = 50) -> DataFra
             .mapInArrow(_kept, "doc_id long, kept string, n_words long, n_removed long"))
 
 
-def documents_without_repeats(documents: DataFrame, window: int = 50, key: str = "doc_id") -> DataFrame:
+def documents_without_repeats(documents: DataFrame, window: int = 50, key: str = "doc_id", unique: bool = False) -> DataFrame:
     """``documents`` with repeated passages taken out of ``text``; rows that hold nothing else go.
 
     A text that loses nothing stays as it is, others have single blanks
     between their words.  The column ``key`` puts rows in order; rows that share
-    one are compared with smaller ones only.
+    one are compared with smaller ones only.  ``unique`` says that none do; then
+    less has to be sent to tell them apart.
     """
-    spans = (repeated_passages(documents.select(F.col(key).alias("doc_id"), "text"), window)
+    spans = (repeated_passages(documents.select(F.col(key).alias("doc_id"), "text"), window, unique)
              .groupBy(F.col("doc_id").alias("_id"), F.col("row").alias("_row")).agg(F.collect_set(F.struct("start", "end")).alias("passages")))
-    touched = documents.join(spans, (F.col(key) == F.col("_id")) & (F.xxhash64("text") == F.col("_row")), "left")
+    touched = documents.join(spans, (F.col(key) == F.col("_id")) & (_row(unique) == F.col("_row")), "left")
     others = [c for c in documents.columns if c != "text"]
     kept = (touched.where("_id is not null").select(F.struct(*others).alias("row"), "text", "passages")
             .mapInArrow(_kept, f"row {documents.select(F.struct(*others)).dtypes[0][1]}, kept string, n_words long, n_removed long"))
