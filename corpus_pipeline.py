@@ -54,7 +54,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A text that loses nothing stays as it is, white space included.
     """
-    return _like_documents(passages.documents_without_repeats(_rows(docs), key="row_id"))
+    return _like_documents(passages.documents_without_repeats(_rows(docs), key="row_id", unique=True))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
