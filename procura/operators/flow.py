@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procura.functions.columns import money
+from procura.functions.keys import assign_ids
 from procura.operators import commands as C
 from procura.plans import documents as D
 from procura.sources.extracts import Extracts, extracts
@@ -98,6 +99,35 @@ def purchase_flow_outcome(spark: SparkSession, source) -> DataFrame:
     return request_line_outcomes(purchase_flow(extracts(spark, source)))
 
 
+def replay_document_flow(spark: SparkSession, source) -> DataFrame:
+    """Every purchasing command of the extracts in one log, with what the chain answered.
+
+    ``result`` is ACCEPTED, a reject code, or NO_GROUND for a command whose
+    request, offer, order, delivery or inspection the chain had not accepted.
+    Where an id was sent more than once, a reject shows for all of them.
+    Commands are numbered by event date, then step of the chain, then id;
+    those without a date come last.
+    """
+    t = extracts(spark, source)
+    flow = purchase_flow(t)
+    commands = [("requests", "create_request", D.requests(t), "request_id", "request_date"),
+                ("approvals", "approval_decision", t.raw("approval_steps").filter("approval_status <> 'PENDING'"), "approval_id", "decision_at"),
+                ("offers", "approve_offer", D.offers(t), "offer_id", "offer_date"),
+                ("deliveries", "record_delivery", D.receipt_lines(t), "receipt_item_id", "receipt_date"),
+                ("inspections", "record_inspection", D.inspection_lines(t), "inspection_item_id", "inspection_date"),
+                ("claims", "vendor_claim", D.claims(t), "claim_item_id", "claim_date")]
+    log = None
+    for stage, (step, name, sent, id_col, date_col) in enumerate(commands, 1):
+        answers = flow.steps[step].results.groupBy(id_col).agg(F.min("result").alias("result"))
+        part = (sent.select(id_col, F.col(date_col).cast("timestamp_ntz").alias("event_at")).join(answers, id_col, "left")
+                .select(F.lit(stage).alias("stage"), F.lit(name).alias("processor"), F.col(id_col).alias("command_id"), "event_at",
+                        F.coalesce("result", F.lit("NO_GROUND")).alias("result")))
+        log = part if log is None else log.unionByName(part)
+    log = log.withColumn("undated", F.col("event_at").isNull())
+    return (assign_ids(log, ["undated", "event_at", "stage", "command_id"], "command_seq", 0)
+            .select("command_seq", "processor", "command_id", "event_at", "result"))
+
+
 def write_purchase_flow(flow: PurchaseFlow, out_dir: str) -> dict[str, dict[str, str]]:
     """Write every step's results, rejects and change sets under a folder of its own."""
     return {step: C.write_batch(batch, f"{out_dir.rstrip('/')}/{step}") for step, batch in flow.steps.items()}

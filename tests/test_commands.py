@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 import brute
 from procura.operators import commands as C
 from procura.operators import flow
+from procura.plans import documents as D
 from procura.plans.stock import opening_balances
 
 FOLDERS = ["sf_small", "odd_dir"]
@@ -99,13 +101,22 @@ def test_every_command_answered_once(spark, sf_small):
     assert len(rejects) + len(accepted) == len(ids)
 
 
-def test_replay_covers_all_processors(spark, sf_small):
-    log = C.replay_document_flow(spark, sf_small)
-    rows = log.collect()
-    seqs = [r.command_seq for r in rows]
-    assert sorted(seqs) == list(range(1, len(rows) + 1))
-    assert {r.processor for r in rows} >= {"create_request", "approval_decision", "record_delivery",
-                                           "record_inspection", "vendor_claim"}
+def test_replay_answers_every_command_from_the_chain(spark, sf_small):
+    rows = flow.replay_document_flow(spark, sf_small).collect()
+    assert sorted(r.command_seq for r in rows) == list(range(1, len(rows) + 1))
+    t = C.extracts(spark, sf_small)
+    sent = {"create_request": D.requests(t), "approval_decision": t.raw("approval_steps").filter("approval_status <> 'PENDING'"),
+            "approve_offer": D.offers(t), "record_delivery": D.receipt_lines(t), "record_inspection": D.inspection_lines(t), "vendor_claim": D.claims(t)}
+    assert Counter(r.processor for r in rows) == {name: df.count() for name, df in sent.items()}
+    accepted = {name: {r.command_id for r in rows if r.processor == name and r.result == "ACCEPTED"} for name in sent}
+    judged = {name: {r.command_id for r in rows if r.processor == name and r.result != "NO_GROUND"} for name in sent}
+    request_of = {r.offer_id: r.request_id for r in sent["approve_offer"].collect()}
+    assert judged["approve_offer"] == {o for o, r in request_of.items() if r in accepted["create_request"]}
+    delivery_of = {r.inspection_item_id: r.receipt_item_id for r in sent["record_inspection"].collect()}
+    assert judged["record_inspection"] == {i for i, r in delivery_of.items() if r in accepted["record_delivery"]}
+    inspection_of = {r.claim_item_id: r.inspection_item_id for r in sent["vendor_claim"].collect()}
+    assert judged["vendor_claim"] == {c for c, i in inspection_of.items() if i in accepted["record_inspection"]}
+    assert accepted["vendor_claim"] and judged["record_delivery"] < {r.command_id for r in rows if r.processor == "record_delivery"}
 
 
 @pytest.mark.parametrize("build", ["create_requests", "approval_decisions", "approve_offers", "record_deliveries",
