@@ -144,35 +144,55 @@ def _blocks(page: str, spared: frozenset[int]) -> tuple[list[tuple[str, float, t
 
 
 def minimum_cut(surplus: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
-    """Which nodes stay with the source; ``surplus`` is a node's capacity from it (above 0) or to the sink (below 0)."""
+    """Which nodes stay with the source; ``surplus`` is a node's capacity from it (above 0) or to the sink (below 0).
+
+    Flow is pushed in rounds.  A round finds every node's distance from the
+    source once, then sends all it can away from the source; so thousands of
+    short paths cost one search, not one each.
+    """
     room: list[dict[int, float]] = [{} for _ in surplus]
     for a, b, c in edges:
         room[a][b] = room[a].get(b, 0.0) + c
         room[b][a] = room[b].get(a, 0.0) + c
-    left = list(surplus)
+    left, ways = list(surplus), [list(r) for r in room]
     while True:
-        came = {i: i for i, s in enumerate(left) if s > 1e-9}
-        queue, end = deque(came), -1
-        while queue and end < 0:
+        far = {i: 0 for i, s in enumerate(left) if s > 1e-9}
+        sources, queue, wanted = list(far), deque(far), False
+        while queue:
             a = queue.popleft()
+            wanted |= left[a] < -1e-9
             for b, c in room[a].items():
-                if c > 1e-9 and b not in came:
-                    came[b] = a
-                    if left[b] < -1e-9:
-                        end = b
-                        break
+                if c > 1e-9 and b not in far:
+                    far[b] = far[a] + 1
                     queue.append(b)
-        if end < 0:
-            return [i in came for i in range(len(left))]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min(left[path[-1]], -left[end], *(room[a][b] for b, a in zip(path, path[1:])))
-        left[path[-1]] -= flow
-        left[end] += flow
-        for b, a in zip(path, path[1:]):
-            room[a][b] -= flow
-            room[b][a] += flow
+        if not wanted:
+            return [i in far for i in range(len(left))]
+        tried = [0] * len(left)  # ways of each node that lead nowhere in this round
+        for source in sources:
+            path = [source]
+            while left[source] > 1e-9:
+                a = path[-1]
+                if left[a] < -1e-9:
+                    steps = list(zip(path, path[1:]))
+                    flow = min(left[source], -left[a], *(room[i][j] for i, j in steps))
+                    left[source] -= flow
+                    left[a] += flow
+                    for i, j in steps:
+                        room[i][j] -= flow
+                        room[j][i] += flow
+                    path = [source]
+                    continue
+                while tried[a] < len(ways[a]):
+                    b = ways[a][tried[a]]
+                    if room[a][b] > 1e-9 and far[b] == far[a] + 1:
+                        path.append(b)
+                        break
+                    tried[a] += 1
+                else:
+                    path.pop()
+                    if not path:
+                        break
+                    tried[path[-1]] += 1
 
 
 def main_text(page: str | None) -> str:

@@ -47,11 +47,19 @@ def test_wrappers_around_the_whole_page():
 
 def test_long_and_broken_pages_take_linear_time():
     start = time.process_time()
-    for page in ("<p>" * 50_000, "<div>x" * 3000, '<a "' * 20_000, "<!--" * 20_000, "<article>" + "<p>word</p>" * 20_000):
+    mixed = "<p>A sentence of an article, long enough to count as such.</p><ul><li><a href=x>Menu</a></li></ul>"
+    for page in (mixed * 20_000, f"<div>{mixed}</div>" * 20_000, "<p>" * 50_000, "<div>x" * 3000, '<a "' * 20_000, "<!--" * 20_000, "<article>" + "<p>word</p>" * 20_000):
         pages.main_text(page)
     assert time.process_time() - start < 30
 
 
+def test_empty_table_and_repeated_rows(spark):
+    row = (1, None, "<p>A page that is stored twice, with a sentence.</p>", "x")
+    df = spark.createDataFrame([row, row, (None, "u", None, "x")], "page_id long, url string, html string, text string")
+    assert sorted(tuple(r) for r in pages.page_texts(df).filter("page_id is not null").collect()) == [(1, None, row[2][3:-4], len(row[2]) - 7)] * 2
+    assert pages.page_texts(df).count() == 3 and pages.page_texts(df.limit(0)).count() == 0
+
+
 def test_tables(spark, sf_small, odd_dir):
     for folder in (sf_small, odd_dir):
         source = {r.page_id: r.html for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}
