@@ -118,11 +118,11 @@ def _dangling(before: Extracts, after: Extracts, changed: DataFrame) -> list[Dat
     def entries(t: Extracts) -> DataFrame:
         return _all([_keys_and_references(t, table) for table in tables])
 
-    def of_changed(t: Extracts) -> DataFrame:
-        only = lambda table: t.raw(table).join(changed.filter(F.col("table_name") == table).select(F.col("id").alias("_id")),
-                                               F.col(RECORD_IDS[table]).eqNullSafe(F.col("_id")), "left_semi")
-        return entries(t.replacing(**{table: only(table) for table in tables})).select("parent", "ref")
-    touched = of_changed(before).union(of_changed(after)).distinct().checkpoint()
+    def of_changed(table: str) -> DataFrame:
+        both = before.raw(table).unionByName(after.raw(table))
+        return both.join(changed.filter(F.col("table_name") == table).select(F.col("id").alias("_id")),
+                         F.col(RECORD_IDS[table]).eqNullSafe(F.col("_id")), "left_semi")
+    touched = entries(after.replacing(**{table: of_changed(table) for table in tables})).select("parent", "ref").distinct().checkpoint()
 
     def missing(t: Extracts) -> DataFrame:
         uses = (entries(t).join(touched, ["parent", "ref"], "left_semi").groupBy("parent", "ref")

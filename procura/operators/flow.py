@@ -112,7 +112,7 @@ def replay_document_flow(spark: SparkSession, source) -> DataFrame:
     flow = purchase_flow(t)
     commands = [("requests", "create_request", D.requests(t), "request_id", "request_date"),
                 ("approvals", "approval_decision", t.raw("approval_steps").filter("approval_status <> 'PENDING'"), "approval_id", "decision_at"),
-                ("offers", "approve_offer", D.offers(t), "offer_id", "offer_date"),
+                ("offers", "approve_offer", D.offers(t).filter("offer_status = 'ACCEPTED'"), "offer_id", "offer_date"),
                 ("deliveries", "record_delivery", D.receipt_lines(t), "receipt_item_id", "receipt_date"),
                 ("inspections", "record_inspection", D.inspection_lines(t), "inspection_item_id", "inspection_date"),
                 ("claims", "vendor_claim", D.claims(t), "claim_item_id", "claim_date")]

@@ -106,7 +106,7 @@ def test_replay_answers_every_command_from_the_chain(spark, sf_small):
     assert sorted(r.command_seq for r in rows) == list(range(1, len(rows) + 1))
     t = C.extracts(spark, sf_small)
     sent = {"create_request": D.requests(t), "approval_decision": t.raw("approval_steps").filter("approval_status <> 'PENDING'"),
-            "approve_offer": D.offers(t), "record_delivery": D.receipt_lines(t), "record_inspection": D.inspection_lines(t), "vendor_claim": D.claims(t)}
+            "approve_offer": D.offers(t).filter("offer_status = 'ACCEPTED'"), "record_delivery": D.receipt_lines(t), "record_inspection": D.inspection_lines(t), "vendor_claim": D.claims(t)}
     assert Counter(r.processor for r in rows) == {name: df.count() for name, df in sent.items()}
     accepted = {name: {r.command_id for r in rows if r.processor == name and r.result == "ACCEPTED"} for name in sent}
     judged = {name: {r.command_id for r in rows if r.processor == name and r.result != "NO_GROUND"} for name in sent}
