@@ -125,7 +125,8 @@ def _dangling(before: Extracts, after: Extracts, changed: DataFrame) -> list[Dat
     touched = entries(after.replacing(**{table: of_changed(table) for table in tables})).select("parent", "ref").distinct().checkpoint()
 
     def missing(t: Extracts) -> DataFrame:
-        uses = (entries(t).join(touched, ["parent", "ref"], "left_semi").groupBy("parent", "ref")
+        # A warehouse or material that millions of rows name counts once before ids meet.
+        uses = (entries(t).distinct().join(touched, ["parent", "ref"], "left_semi").groupBy("parent", "ref")
                 .agg(F.max(F.col("fk_name").isNull()).alias("known"), F.collect_set("fk_name").alias("names")))
         return uses.filter(~F.col("known")).select(F.explode("names").alias("rule"), F.col("ref").alias("entity_id"))
     return [missing(before), missing(after)]

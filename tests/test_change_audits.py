@@ -89,3 +89,17 @@ def test_state_at_a_moment(spark, sf_small):
     assert A.as_of(t, datetime(1900, 1, 1)).raw("purchase_orders").count() == 0
     pairs = lambda df: {tuple(r) for r in df.collect()}
     assert pairs(A.changed_since(t, moment)) == pairs(A.changed_records(then, t))
+
+
+def test_an_id_that_many_rows_name_counts_once_before_ids_meet(spark):
+    schema = SCHEMAS["stock_moves"]
+    moves = spark.range(1000).select(*[F.lit(7).cast(f.dataType).alias(f.name) if f.name == "warehouse_id" else F.col("id").alias(f.name)
+                                       if f.name == "transaction_item_id" else F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+    t = Extracts.from_frames(spark, {"stock_moves": moves})
+    changed = spark.createDataFrame([("stock_moves", 3)], "table_name string, id long")
+    A.ensure_checkpoint_dir(spark)
+    missing, _ = A._dangling(t, t, changed)
+    assert [tuple(r) for r in missing.collect()] == [("stock_moves.warehouse_id", 7)]
+    plan = missing._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    meet = next(i for i, line in enumerate(plan) if "Join LeftSemi" in line)
+    assert "Aggregate" in plan[meet + 1]
