@@ -50,9 +50,10 @@ def fifo_stock_value(spark: SparkSession, source) -> DataFrame:
         F.lit(None).cast("decimal(38,2)").alias("uncosted"))
     pair = Window.partitionBy(*PAIR)
     newer = pair.orderBy(F.col("day").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    # The ordered sum comes first: its sort also serves the sum over the whole pair.
     walked = (days.unionByName(start)
-              .withColumn("on_hand", F.sum("delta").over(pair).cast("decimal(38,2)"))
               .withColumn("newer", F.coalesce(F.sum("qty").over(newer), zero).cast("decimal(38,2)"))
+              .withColumn("on_hand", F.sum("delta").over(pair).cast("decimal(38,2)"))
               .filter(F.col("on_hand") > 0)
               .withColumn("taken", _taken(F.col("on_hand"), F.col("newer"), F.col("qty")))
               .filter((F.col("taken") > 0) | F.col("day").isNull()))

@@ -235,3 +235,10 @@ def test_stock_is_valued_from_the_latest_receipts(spark):
     r, = stock_review.fifo_stock_value(spark, t).collect()
     assert (r.on_hand, r.stock_value, r.opening_qty, r.uncosted_qty) == (8, 10, 0, 3)
     assert r.oldest_receipt == dt.date(2025, 3, 1)
+
+
+def test_repeated_moves_are_dropped_without_sorting_all_moves(spark, sf_small):
+    from procura.plans.stock import valid_moves
+    m = valid_moves(Extracts(spark, sf_small)).select("warehouse_id", "material_id", "transaction_item_id", "signed_qty")
+    assert m.count() == m.select("transaction_item_id").distinct().count() > 0
+    assert "SortAggregate" not in m._jdf.queryExecution().executedPlan().toString()
