fifo_stock_value: one pass over the moves, and issues summed once per pair

Symptom: fifo_stock_value shuffled 323 MB for 0.08 GB of input.
Evidence: The plan scanned all moves and dropped their repeats twice: once for the daily sums and, after a checkpoint, once more for the day that is taken in part. Days with issues only were sorted next to the receipts though only their sum counts.
Fix: Days and their receipts now meet in one sorted window, so no checkpoint and no join are needed and Spark reuses the exchange that drops repeats. All issues of a pair are one row. No table is newly broadcast.
Effect: at 1 GB of input CPU 680 -> 533 s, shuffle 3.33 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.43 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 738 -> 671 MB; at 6 GB of input CPU 3046 -> 2096 s, shuffle 20.22 -> 14.36 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 2.57 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 668 -> 461 s, shuffle 3.12 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.42 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 671 -> 638 MB.

@@ -14,7 +14,7 @@ from procura.functions.columns import half_up, money
 from procura.plans import sql_fragments as S
 from procura.plans.stock import balances_per_material, opening_balances, valid_moves
 from procura.sources.extracts import extracts
-from procura.sources.sinks import ensure_checkpoint_dir, publish_snapshot
+from procura.sources.sinks import publish_snapshot
 
 PAIR = ["warehouse_id", "material_id"]
 
@@ -37,15 +37,15 @@ def fifo_stock_value(spark: SparkSession, source) -> DataFrame:
                               F.to_date("transaction_date").alias("day"))
     received = F.col("signed_qty") > 0
     value = F.col("quantity") * F.coalesce("unit_cost", F.lit(0).cast("decimal(18,2)"))
-    days = m.groupBy(*PAIR, "day").agg(
-        F.sum("signed_qty").cast("decimal(38,2)").alias("delta"), F.lit(0).cast("decimal(38,2)").alias("opening"),
+    # Only receipts are walked by day; all issues of a pair are one more row without a day.
+    days = m.groupBy(*PAIR, F.when(received, F.col("day")).alias("day")).agg(
+        F.sum("signed_qty").cast("decimal(38,2)").alias("delta"),
         F.coalesce(F.sum(F.when(received, F.col("quantity"))), zero).cast("decimal(38,2)").alias("qty"),
         F.sum(F.when(received, value)).cast("decimal(38,4)").alias("value"),
         F.sum(F.when(received & F.col("unit_cost").isNull(), F.col("quantity"))).cast("decimal(38,2)").alias("uncosted"))
     # The opening balance is one more entry of the pair, older than any day.
-    opening = F.coalesce("on_hand", F.lit(0)).cast("decimal(38,2)")
     start = opening_balances(t).select(
-        *PAIR, F.lit(None).cast("date").alias("day"), opening.alias("delta"), opening.alias("opening"),
+        *PAIR, F.lit(None).cast("date").alias("day"), F.coalesce("on_hand", F.lit(0)).cast("decimal(38,2)").alias("delta"),
         zero.alias("qty"), F.lit(None).cast("decimal(38,4)").alias("value"),
         F.lit(None).cast("decimal(38,2)").alias("uncosted"))
     pair = Window.partitionBy(*PAIR)
@@ -57,29 +57,29 @@ def fifo_stock_value(spark: SparkSession, source) -> DataFrame:
               .filter(F.col("on_hand") > 0)
               .withColumn("taken", _taken(F.col("on_hand"), F.col("newer"), F.col("qty")))
               .filter((F.col("taken") > 0) | F.col("day").isNull()))
-    # Used twice below; written once, it spares the moves another pass.
-    ensure_checkpoint_dir(spark)
-    walked = walked.checkpoint()
     in_part = (F.col("taken") > 0) & (F.col("taken") < F.col("qty"))
-    cut = walked.filter(in_part).select(*PAIR, "day", F.col("taken").alias("wanted"))
-    latest = (Window.partitionBy(*PAIR, "day").orderBy(F.desc("transaction_date"), F.desc("transaction_item_id"))
-              .rowsBetween(Window.unboundedPreceding, -1))
-    last = (m.filter(received).join(cut, [*PAIR, "day"])
-            .withColumn("part", _taken(F.col("wanted"), F.coalesce(F.sum("quantity").over(latest), zero), F.col("quantity")))
-            .filter(F.col("part") > 0))
-    parts = last.select(*PAIR, "day", F.lit(None).cast("decimal(38,2)").alias("on_hand"), F.col("part").alias("taken"),
-                        (F.col("part") * F.coalesce("unit_cost", F.lit(0).cast("decimal(18,2)"))).cast("decimal(38,4)")
-                        .alias("value"),
-                        F.when(F.col("unit_cost").isNull(), F.col("part")).alias("uncosted"))
     whole = walked.select(
-        *PAIR, F.when(F.col("taken") > 0, F.col("day")).alias("day"), "on_hand",
-        F.when(~in_part, F.col("taken")).alias("taken"),
-        *[F.when((F.col("taken") > 0) & ~in_part, F.col(c)).alias(c) for c in ("value", "uncosted")])
-    out = whole.unionByName(parts).groupBy(*PAIR).agg(
-        F.max("on_hand").alias("on_hand"), F.coalesce(F.sum("taken"), zero).alias("taken"),
-        F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(38,4)").alias("value"),
-        F.coalesce(F.sum("uncosted"), zero).cast("decimal(38,2)").alias("uncosted_qty"),
-        F.min("day").alias("oldest_receipt"))
+        *PAIR, "day", "on_hand", F.when(in_part, F.col("taken")).alias("wanted"), F.when(~in_part, F.col("taken")).alias("taken"),
+        *[F.when((F.col("taken") > 0) & ~in_part, F.col(c)).alias(c) for c in ("value", "uncosted")],
+        F.when(F.col("taken") > 0, F.col("day")).alias("oldest"))
+    # Each day is followed by its receipts, latest first, so one sort and no join opens the days taken in part.
+    receipts = m.filter(received & F.col("warehouse_id").isNotNull() & F.col("day").isNotNull()).select(
+        *PAIR, "day", "transaction_date", "transaction_item_id", "quantity", "unit_cost")
+    before = (Window.partitionBy(*PAIR, "day").orderBy(F.desc_nulls_first("transaction_date"), F.desc("transaction_item_id"))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    is_day = F.col("on_hand").isNotNull()
+    part = F.when(~is_day, _taken(F.col("wanted"), F.col("newer"), F.col("quantity")))
+    part_value = (F.col("part") * F.coalesce("unit_cost", F.lit(0).cast("decimal(18,2)"))).cast("decimal(38,4)")
+    out = (whole.unionByName(receipts, allowMissingColumns=True)
+           .withColumns({"wanted": F.first("wanted").over(before), "newer": F.coalesce(F.sum("quantity").over(before), zero)})
+           .filter(is_day | (F.col("wanted") > F.col("newer")))
+           .withColumn("part", part)
+           .groupBy(*PAIR).agg(
+               F.max("on_hand").alias("on_hand"), F.coalesce(F.sum(F.coalesce("taken", "part")), zero).alias("taken"),
+               F.coalesce(F.sum(F.coalesce("value", part_value)), F.lit(0)).cast("decimal(38,4)").alias("value"),
+               F.coalesce(F.sum(F.coalesce("uncosted", F.when(F.col("unit_cost").isNull(), F.col("part")))), zero)
+               .cast("decimal(38,2)").alias("uncosted_qty"),
+               F.min("oldest").alias("oldest_receipt")))
     cost = t.raw("materials").select("material_id", "standard_cost")
     rest = (F.col("on_hand") - F.col("taken")).cast("decimal(18,2)")
     return out.join(cost, "material_id", "left").select(

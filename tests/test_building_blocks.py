@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from procura.functions.columns import document_no, half_up, norm_code, rate_pct, stock_effect
 from procura.functions.keys import assign_ids
 from procura.functions.ordering import running_total
-from procura.operators import analytics, changes
+from procura.operators import analytics, changes, stock_review
 from procura.sources import schemas
 from procura.sources.extracts import Extracts
 
@@ -222,7 +222,6 @@ def test_opening_stock_sheet_is_resolved_by_code(spark, scratch_dir):
 
 def test_stock_is_valued_from_the_latest_receipts(spark):
     # Made-up moves: 4 at 1.00 and 6 at 2.00 on one day, 3 without a cost on the next, 5 issued; 8 of 13 are left.
-    from procura.operators import stock_review
     day = dt.datetime(2025, 3, 1, 8)
 
     def move(i, typ, qty, cost, hours):
@@ -237,6 +236,25 @@ def test_stock_is_valued_from_the_latest_receipts(spark):
     assert r.oldest_receipt == dt.date(2025, 3, 1)
 
 
+def test_stock_value_keeps_a_missing_warehouse_apart(spark):
+    """Its last day is taken in part but not opened, so that part counts as opening stock."""
+    row = lambda i, kind, qty, cost, day, warehouse: (i, 1, "MT-1", kind, warehouse, 10, Decimal(qty), cost and Decimal(cost), None, None, None, 1,
+                                                      day and dt.datetime(2025, 3, day), "POSTED", dt.datetime(2025, 3, 9))
+    moves = [row(1, "MANUAL_RECEIPT", 3, 2, 1, None), row(2, "MANUAL_RECEIPT", 5, 4, 1, None), row(3, "MANUAL_ISSUE", 4, None, 2, None),
+             row(4, "MANUAL_RECEIPT", 3, 2, None, 7), row(5, "MANUAL_RECEIPT", 5, 4, 1, 7), row(6, "MANUAL_ISSUE", 2, None, None, 7)]
+    t = Extracts.from_frames(spark, {"stock_moves": spark.createDataFrame(moves + moves[:2], schemas.STOCK_MOVES),
+                                     "materials": _materials(spark, [(10, None, [])])})
+    found = {r.warehouse_id: tuple(r)[2:] for r in stock_review.fifo_stock_value(spark, t).collect()}
+    assert found == {None: (4, 8, 4, 0, dt.date(2025, 3, 1)), 7: (6, 22, 1, 0, dt.date(2025, 3, 1))}
+
+
+def test_stock_value_drops_repeated_moves_once(spark, sf_small):
+    found = stock_review.fifo_stock_value(spark, sf_small)
+    assert found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan and "ExistingRDD" not in plan and plan.count("stock_moves.parquet") == 1
+
+
 def test_repeated_moves_are_dropped_without_sorting_all_moves(spark, sf_small):
     from procura.plans.stock import valid_moves
     m = valid_moves(Extracts(spark, sf_small)).select("warehouse_id", "material_id", "transaction_item_id", "signed_qty")
